@@ -196,12 +196,13 @@ def _profile_sql(table: str, numeric: list[tuple[str, str, str]], text: list[str
                      f"avg({col}) AS mean, stddev_samp({col}) AS stddev, "
                      f"min({col})::DOUBLE AS min_num, max({col})::DOUBLE AS max_num{extra} FROM {table}")
     for col in text:
-        parts.append(f"SELECT '{col}', 'string', count({col}), "
-                     f"avg(TRY_CAST({col} AS DOUBLE)) FILTER (WHERE regexp_full_match({col}, "
-                     r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')), "
-                     f"stddev_samp(TRY_CAST({col} AS DOUBLE)) FILTER (WHERE regexp_full_match({col}, "
-                     r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')), "
-                     f"NULL::DOUBLE, NULL::DOUBLE, min({col}), max({col}) FROM {table}")
+        number = (f"FILTER (WHERE regexp_full_match({col}, "
+                  r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))")
+        parts.append(f"SELECT '{col}' AS column_name, 'string' AS data_type, count({col}) AS n, "
+                     f"avg(TRY_CAST({col} AS DOUBLE)) {number} AS mean, "
+                     f"stddev_samp(TRY_CAST({col} AS DOUBLE)) {number} AS stddev, "
+                     f"NULL::DOUBLE AS min_num, NULL::DOUBLE AS max_num, min({col}) AS min_text, "
+                     f"max({col}) AS max_text FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
 
