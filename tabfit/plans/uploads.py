@@ -16,7 +16,7 @@ from tabfit.functions import round_half_up
 from tabfit.operators import evaluation, features, merge, regression
 from tabfit.operators.profile import describe_columns, numeric_profile
 from tabfit.plans.classifier import complete_labelled_rows, fit_alignment_pipeline, score_alignment_pipeline
-from tabfit.session import checkpoint_root
+from tabfit.session import table_root
 from tabfit.sources import uploads
 from tabfit.sources.tables import read_table
 
@@ -85,13 +85,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def info_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current character table from all info uploads, written under the
-    session's checkpoint folder and read back."""
+    """The current character table from all info uploads, written as a table
+    (under the checkpoint folder, or the warehouse) and read back."""
     lines = _lines(spark, data_dir)
     updates = info_updates(lines)
     merged = current_info(None, updates.select(*uploads.INFO_COLUMNS, *INFO_ORDER))
     tag = hashlib.md5(data_dir.encode()).hexdigest()[:12]
-    path = f"{checkpoint_root(spark)}/tabfit/info_current/{tag}/{uuid.uuid4().hex}"
+    path = f"{table_root(spark)}/tabfit/info_current/{tag}/{uuid.uuid4().hex}"
     return write_table(merged, path)
 
 

@@ -50,3 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder "
             "for their progress and tables")
     return root.rstrip("/")
+
+
+def table_root(spark: SparkSession) -> str:
+    """Where jobs write tables they keep: the checkpoint folder when the
+    cluster names one, else the session's warehouse folder."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
