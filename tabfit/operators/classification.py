@@ -76,8 +76,22 @@ def classifier_pipeline(categorical: str, numeric: list[str], label: str = "labe
 
 
 def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit every stage on the training rows only."""
-    return _fit_persisted(pipeline, train)
+    """Fit every stage on the training rows only.
+
+    The encoding stages are fitted first (a pass each); the final estimator
+    then iterates over only its label and feature columns, persisted, so the
+    encoders are not re-applied on every pass of the solver.
+    """
+    stages = pipeline.getStages()
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prep = Pipeline(stages=stages[:-1]).fit(train)
+        final = stages[-1]
+        cols = [final.getLabelCol(), final.getFeaturesCol()]
+        model = _fit_persisted(final, prep.transform(train).select(*cols))
+    finally:
+        train.unpersist()
+    return PipelineModel(stages=[*prep.stages, model])
 
 
 def with_prediction(scored: DataFrame, probability_col: str = "p1", threshold: float = 0.5) -> DataFrame:

@@ -316,10 +316,23 @@ FROM char_info WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT id) >=
 
 # --- Cheap estimates and correlations ------------------------------------------------
 
-def approx_distinct_per_column(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values of every column, one pass."""
+def approx_distinct_per_column(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of every column, in one pass.
+
+    Each column is summarised by a Datasketches HLL sketch of 2^lg_config_k
+    buckets (relative standard error about 0.8% at the default), held as
+    one compact binary buffer and merged map-side, so the pass costs the same
+    however many rows share a value. Doubles are sketched by their exact text
+    form, which is distinct for distinct values.
+    """
     info = _info(spark, data_dir).select(*INFO_COLUMNS)
-    parts = [F.struct(F.lit(c).alias("column_name"), F.approx_count_distinct(c, rsd).alias("approx_distinct"))
+    types = dict(info.dtypes)
+
+    def sketch_input(c: str):
+        return F.col(c).cast("string") if types[c] in ("double", "float") else F.col(c)
+
+    parts = [F.struct(F.lit(c).alias("column_name"),
+                      F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c), lg_config_k)).alias("approx_distinct"))
              for c in INFO_COLUMNS]
     return info.agg(F.array(*parts).alias("a")).select(F.inline("a"))
 

@@ -43,7 +43,7 @@ LABELLED_SCHEMA = T.StructType(
 LABELLED_HEADER = ",".join(LABELLED_COLUMNS)
 
 # Extra header fields tolerated beyond a kind's known columns when binding by name.
-HEADER_SLACK = 8
+HEADER_SLACK = 2
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -92,8 +92,13 @@ def strict_long(value: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, uploaded_at, line_no): copies of an upload count once."""
-    return lines.dropDuplicates(["file_name", "uploaded_at", "line_no"])
+    """One row per (file_name, uploaded_at, line_no): copies of an upload count once.
+
+    Rows equal in those three columns are whole copies, so a plain
+    ``distinct`` over the line columns removes them with a hash aggregate
+    (map-side combined) rather than a sort.
+    """
+    return lines.distinct()
 
 
 def latest_uploads(lines: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def classified_lines(lines: DataFrame, latest_only: bool = True, kinds: list[str
     is read; the header is parsed once per upload and joined on
     (file_name, uploaded_at).
     """
-    width = max(len(c) for c in KIND_COLUMNS.values()) + HEADER_SLACK
+    width = max(len(KIND_COLUMNS[k]) for k in (kinds or KIND_COLUMNS)) + HEADER_SLACK
     rows = lines.select("file_name", "line_no", "line", "uploaded_at").withColumn("kind", file_kind())
     if kinds:
         rows = rows.where(F.col("kind").isin(*kinds))
@@ -155,31 +160,28 @@ def bind_by_header(judged: DataFrame, columns: list[str]) -> DataFrame:
     return judged.select(*bound, "file_name", "line_no", "uploaded_at")
 
 
+_TYPE_NAMES = ["int", "bigint", "double", "string"]
+
+
 def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """Spark type of each text column from its non-null values, in one pass:
     'int' if all are 32-bit integers, 'bigint' if all are integers, 'double'
-    if all read as numbers, else 'string' (also when there are no values)."""
-    checks = []
+    if all read as numbers, else 'string' (also when there are no values).
+
+    Each value is ranked int < bigint < double < string and the column takes
+    its widest rank: one ``max`` per column.
+    """
+    ranks = []
     for c in columns:
         v = F.col(c)
-        checks += [F.bool_and(v.isNull() | strict_int(v).isNotNull()).alias(f"{c}__int"),
-                   F.bool_and(v.isNull() | strict_long(v).isNotNull()).alias(f"{c}__long"),
-                   F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"{c}__double"),
-                   F.count(v).alias(f"{c}__n")]
-    row = df.agg(*checks).first().asDict()
-    types = {}
-    for c in columns:
-        if not row[f"{c}__n"]:
-            types[c] = "string"
-        elif row[f"{c}__int"]:
-            types[c] = "int"
-        elif row[f"{c}__long"]:
-            types[c] = "bigint"
-        elif row[f"{c}__double"]:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types
+        rank = (F.when(v.isNull(), F.lit(None))
+                .when(strict_int(v).isNotNull(), F.lit(0))
+                .when(strict_long(v).isNotNull(), F.lit(1))
+                .when(v.try_cast("double").isNotNull(), F.lit(2))
+                .otherwise(F.lit(3)))
+        ranks.append(F.max(rank).alias(c))
+    row = df.agg(*ranks).first().asDict()
+    return {c: "string" if row[c] is None else _TYPE_NAMES[row[c]] for c in columns}
 
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
