@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     stages = pipeline.getStages()
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prep = Pipeline(stages=stages[:-1]).fit(train)
+        prep = Pipeline(stages=_drop_empty_codes(stages[:-1], train)).fit(train)
         final = stages[-1]
         cols = [final.getLabelCol(), final.getFeaturesCol()]
         model = _fit_persisted(final, prep.transform(train).select(*cols))
@@ -94,6 +95,24 @@ def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[*prep.stages, model])
 
 
+def _drop_empty_codes(stages: list, train: DataFrame) -> list:
+    """A category with a single value has a k-1 = 0 indicator code, which
+    ``OneHotEncoder`` rejects; such an encoder is left out and its column is
+    removed from the assembler's inputs. Other stages are kept as given."""
+    out, dropped = [], set()
+    for i, stage in enumerate(stages):
+        if isinstance(stage, StringIndexer) and i + 1 < len(stages) and isinstance(stages[i + 1], OneHotEncoder):
+            encoder = stages[i + 1]
+            if len(stage.fit(train).labels) < 2:
+                dropped.update(encoder.getOutputCols())
+        if isinstance(stage, OneHotEncoder) and set(stage.getOutputCols()) <= dropped:
+            continue
+        if isinstance(stage, VectorAssembler) and dropped:
+            stage = stage.copy().setInputCols([c for c in stage.getInputCols() if c not in dropped])
+        out.append(stage)
+    return out
+
+
 def with_prediction(scored: DataFrame, probability_col: str = "p1", threshold: float = 0.5) -> DataFrame:
     """Add p0 and the 0/1 prediction (1.0 when P(1) > threshold)."""
     p1 = F.col(probability_col)

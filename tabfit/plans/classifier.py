@@ -148,12 +148,19 @@ def complete_labelled_rows(rows: DataFrame, label: str = "validation", categoric
 
 def fit_alignment_pipeline(train: DataFrame, categorical: str = "alignment", numbers: list[str] | None = None):
     """Fit index, one-hot, assemble and classify on the training rows only.
-    Unseen categories are skipped when the model scores new rows."""
+    Unseen categories are skipped when the model scores new rows. With no
+    training rows there is no model (None)."""
+    if train.isEmpty():
+        return None
     pipeline = classification.classifier_pipeline(categorical, numbers or MODEL_NUMBERS, handle_invalid="skip")
     return classification.fit_pipeline(pipeline, train)
 
 
 def score_alignment_pipeline(model, rows: DataFrame) -> DataFrame:
+    """Score rows with a fitted pipeline; without a model every category is
+    unseen, so no row is scored."""
+    if model is None:
+        return classification.with_prediction(rows.where(F.lit(False)).withColumn("p1", F.lit(None).cast("double")))
     return classification.with_prediction(model.transform(rows))
 
 
@@ -173,6 +180,8 @@ def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     then every coefficient (intercept, one per indicator, one per number)."""
     rows = complete_labelled_rows(_split(spark, data_dir))
     model = fit_alignment_pipeline(features.side(rows, "train"))
+    if model is None:
+        return spark.createDataFrame([], "component string, term string, value double")
     indexer, glm = model.stages[0], model.stages[-1]
     labels = list(indexer.labels)
     out = [("vocabulary", v, float(i)) for i, v in enumerate(labels)]

@@ -153,3 +153,14 @@ def test_one_hot_of_single_value_is_empty(spark):
     idx = features.category_index(df, "alignment")
     assert [tuple(r) for r in idx.collect()] == [("good", 2, 0.0)]
     assert features.one_hot_table(idx, "alignment").count() == 0
+
+
+def test_pipeline_with_a_single_category(spark):
+    # Made-up rows whose category has one value: its k-1 code is empty.
+    rows = [(float(i % 2), "good", (i * 7) % 13, (i * 5) % 11 + (i % 2) * 3) for i in range(40)]
+    train = spark.createDataFrame(rows, "label double, alignment string, a int, b int")
+    model = classification.fit_pipeline(
+        classification.classifier_pipeline("alignment", ["a", "b"], handle_invalid="skip"), train)
+    scored = classification.with_prediction(model.transform(train))
+    assert scored.count() == 40
+    assert model.stages[-1].coefficients.size == 2
