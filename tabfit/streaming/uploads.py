@@ -48,6 +48,17 @@ def quarantined(batch: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def append_quarantine(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Record the batch's rejected lines, leaving out lines of an upload that
+    an earlier batch already recorded (a resent copy)."""
+    rows = quarantined(batch)
+    earlier = log.read(before=batch_id)
+    if earlier is not None:
+        rows = rows.join(earlier.select("file_name", "uploaded_at", "line_no"),
+                         ["file_name", "uploaded_at", "line_no"], "left_anti")
+    log.write(rows, batch_id)
+
+
 def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep a current character table (one row per ID, newest upload wins)
@@ -67,7 +78,7 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
                                              keep_uploaded_at=True)
             merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
             current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"), batch_id)
-            rejected.write(quarantined(batch), batch_id)
+            append_quarantine(rejected, batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -90,12 +101,7 @@ def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     log = BatchLog(spark, f"{table_root}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = quarantined(batch)
-        earlier = log.read(before=batch_id)
-        if earlier is not None:
-            rows = rows.join(earlier.select("file_name", "uploaded_at", "line_no"),
-                             ["file_name", "uploaded_at", "line_no"], "left_anti")
-        log.write(rows, batch_id)
+        append_quarantine(log, batch, batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
