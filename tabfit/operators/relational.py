@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tabfit.functions import rounded_mean
 
 
+def project_label(df: DataFrame, target: str, features: list[str], label: str = "label") -> DataFrame:
+    """The training shape of a table: ``target`` renamed ``label``, then the features."""
+    return df.select(F.col(target).alias(label), *features)
+
+
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly (case and spaces matter, NULL never matches)."""
     return df.where(F.col(col) == F.lit(value))

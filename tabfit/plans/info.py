@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabfit.functions import rounded_mean, strip_outer_space
 from tabfit.operators import quality, relational
 from tabfit.operators.profile import describe_columns
 from tabfit.sources.tables import read_table
@@ -136,6 +137,26 @@ GROUP BY publisher, gender
 """
 
 
+def publisher_canonical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third question for every publisher at once, with spelling variants
+    of a publisher (case, outer spaces) answered together: rows, spellings,
+    and mean height (2 places) and weight (0 places) per known gender."""
+    rows = relational.filter_known(_info(spark, data_dir).where(F.col("publisher").isNotNull()), "gender")
+    rows = rows.withColumn("canonical", F.lower(strip_outer_space("publisher")))
+    return (rows.groupBy("canonical", "gender")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("publisher").alias("spellings"),
+                 rounded_mean("height", 2).alias("height"), rounded_mean("weight", 0).alias("weight")))
+
+
+PUBLISHER_CANONICAL_AVERAGES_SQL = f"""
+SELECT lower(regexp_replace(publisher, '^\\s+|\\s+$', '', 'g')) AS canonical, gender, count(*) AS n,
+       count(DISTINCT publisher) AS spellings, {rounded_mean_sql("height", 2)} AS height,
+       {rounded_mean_sql("weight", 0)} AS weight
+FROM char_info WHERE publisher IS NOT NULL AND gender <> '-'
+GROUP BY 1, gender
+"""
+
+
 def alignment_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (publisher, alignment), with the share of the publisher's records."""
     counts = _info(spark, data_dir).groupBy("publisher", "alignment").agg(F.count(F.lit(1)).alias("n"))

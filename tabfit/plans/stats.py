@@ -30,7 +30,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression input: total renamed label, next to the six scores."""
-    return _stats(spark, data_dir).select(F.col("total").alias("label"), *SCORES)
+    return relational.project_label(_stats(spark, data_dir), "total", SCORES)
 
 
 PROJECT_LABEL_STATS_SQL = f"SELECT total AS label, {', '.join(SCORES)} FROM char_stats"

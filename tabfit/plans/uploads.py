@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import round_half_up
-from tabfit.operators import evaluation, features, merge, regression
+from tabfit.operators import evaluation, features, merge, regression, relational
 from tabfit.operators.profile import describe_columns, numeric_profile
 from tabfit.plans.classifier import complete_labelled_rows, fit_alignment_pipeline, score_alignment_pipeline
 from tabfit.session import table_root
 from tabfit.sources import uploads
+from tabfit.sources.csv_files import sql_over_view
 from tabfit.sources.tables import read_table
 
 PUBLISHER = "Meridian Comics"
@@ -110,9 +111,9 @@ def info_job(spark: SparkSession, rows: DataFrame, publisher: str = PUBLISHER,
     """The info job: profile the rows, register them for SQL, and answer the
     three publisher questions in SQL. Each answer is a lazy DataFrame."""
     profile = describe_columns(rows, uploads.INFO_COLUMNS)
-    rows.createOrReplaceTempView(view_name)
     lit = publisher.replace("'", "''")
-    named = spark.sql(f"SELECT count(Name) AS named FROM {view_name} WHERE Publisher = '{lit}'")
+    named = sql_over_view(spark, rows, f"SELECT count(Name) AS named FROM {view_name} WHERE Publisher = '{lit}'",
+                          view_name)
     roster = spark.sql(f"SELECT Name, Gender, EyeColor, Race, HairColor FROM {view_name} WHERE Publisher = '{lit}'")
     averages = spark.sql(f"""
         SELECT Gender AS gender,
@@ -142,7 +143,7 @@ class RegressionReport:
 def regression_job(rows: DataFrame, requests: DataFrame) -> RegressionReport:
     """The regression job: Total renamed label beside the six scores, their
     profile, the least-squares fit with R², and a prediction per request."""
-    shaped = rows.select(F.col("Total").alias("label"), *STAT_SCORES)
+    shaped = relational.project_label(rows, "Total", STAT_SCORES)
     profile = numeric_profile(describe_columns(shaped, [*STAT_SCORES, "label"]))
     model = regression.fit_linear(shaped, "label", STAT_SCORES)
     terms = ["intercept", *[s.lower() for s in STAT_SCORES]]
