@@ -165,8 +165,12 @@ def fit_total_model(spark: SparkSession, data_dir: str) -> regression.LinearFit:
 
 
 def score_requests_with(model: regression.LinearFit, requests: DataFrame) -> DataFrame:
-    """One prediction per request id (resent copies once), rounded half up."""
-    unique = requests.dropDuplicates(["request_id"])
+    """One prediction per request id (resent copies once), rounded half up.
+
+    Resent copies are whole-row copies, so ``distinct`` over the needed
+    columns removes them with a hash aggregate.
+    """
+    unique = requests.select("request_id", "name", *SCORES).distinct()
     predicted = model.prediction(SCORES)
     return unique.select("request_id", "name", predicted.alias("predicted_total"),
                          round_half_up(predicted).alias("predicted_rounded"))

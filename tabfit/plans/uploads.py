@@ -151,7 +151,7 @@ def regression_job(rows: DataFrame, requests: DataFrame) -> RegressionReport:
         [(t, float(v), model.r2) for t, v in zip(terms, [model.intercept, *model.coefficients])],
         "term string, coefficient double, r2 double").withColumn(
         "r2_pct", round_half_up(F.col("r2") * 100))
-    unique = requests.dropDuplicates(["request_id"])
+    unique = requests.select("request_id", *[s.lower() for s in STAT_SCORES]).distinct()
     pred = model.prediction([s.lower() for s in STAT_SCORES])
     predictions = unique.select("request_id", pred.alias("predicted_total"),
                                 round_half_up(pred).alias("predicted_rounded"))
