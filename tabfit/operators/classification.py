@@ -96,18 +96,21 @@ def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
 
 
 def _drop_empty_codes(stages: list, train: DataFrame) -> list:
-    """A category with a single value has a k-1 = 0 indicator code, which
+    """Fit each category indexer once and keep its fitted model as the stage.
+
+    A category with a single value has a k-1 = 0 indicator code, which
     ``OneHotEncoder`` rejects; such an encoder is left out and its column is
-    removed from the assembler's inputs. Other stages are kept as given."""
+    removed from the assembler's inputs. Other stages are kept as given.
+    """
     out, dropped = [], set()
     for i, stage in enumerate(stages):
-        if isinstance(stage, StringIndexer) and i + 1 < len(stages) and isinstance(stages[i + 1], OneHotEncoder):
-            encoder = stages[i + 1]
-            if len(stage.fit(train).labels) < 2:
-                dropped.update(encoder.getOutputCols())
-        if isinstance(stage, OneHotEncoder) and set(stage.getOutputCols()) <= dropped:
+        if isinstance(stage, StringIndexer):
+            stage = stage.fit(train)
+            if len(stage.labels) < 2 and i + 1 < len(stages) and isinstance(stages[i + 1], OneHotEncoder):
+                dropped.update(stages[i + 1].getOutputCols())
+        elif isinstance(stage, OneHotEncoder) and set(stage.getOutputCols()) <= dropped:
             continue
-        if isinstance(stage, VectorAssembler) and dropped:
+        elif isinstance(stage, VectorAssembler) and dropped:
             stage = stage.copy().setInputCols([c for c in stage.getInputCols() if c not in dropped])
         out.append(stage)
     return out

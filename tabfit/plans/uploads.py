@@ -9,6 +9,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,14 +178,20 @@ def classifier_job(rows: DataFrame, seed: int = 42) -> ClassifierReport:
     profile = describe_columns(shaped, ["Alignment", "label", *STAT_SCORES, "Total"])
     complete = complete_labelled_rows(shaped.withColumnRenamed("label", "Validation"), label="Validation",
                                       categorical="Alignment", numbers=[*STAT_SCORES, "Total"])
-    split = features.keyed_split(complete, "Name", seed=seed)
-    model = fit_alignment_pipeline(features.side(split, "train"), "Alignment", [*STAT_SCORES, "Total"])
-    scored = score_alignment_pipeline(model, features.side(split, "test"))
-    matrix = evaluation.confusion_matrix(scored)
-    pct = F.try_divide(F.col("tp") + F.col("tn"), F.col("total")) * 100
-    out = matrix.select("tp", "tn", "fp", "fn", "total", "share_tp", "share_tn", "share_fp", "share_fn",
-                        F.when(F.col("total") > 0, round_half_up(pct)).alias("accuracy_pct"),
-                        F.col("rows").alias("test_rows"))
+    # The parsed rows feed the split check, every fitting pass and the test
+    # scoring; they are parsed once and kept for the length of the job.
+    split = features.keyed_split(complete, "Name", seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_alignment_pipeline(features.side(split, "train"), "Alignment", [*STAT_SCORES, "Total"])
+        scored = score_alignment_pipeline(model, features.side(split, "test"))
+        matrix = evaluation.confusion_matrix(scored)
+        pct = F.try_divide(F.col("tp") + F.col("tn"), F.col("total")) * 100
+        out = matrix.select("tp", "tn", "fp", "fn", "total", "share_tp", "share_tn", "share_fp", "share_fn",
+                            F.when(F.col("total") > 0, round_half_up(pct)).alias("accuracy_pct"),
+                            F.col("rows").alias("test_rows"))
+        out = rows.sparkSession.createDataFrame(out.collect(), out.schema)
+    finally:
+        split.unpersist()
     return ClassifierReport(profile, out)
 
 
