@@ -1,5 +1,5 @@
 """Jobs over ``char_stats_labelled``: encodings, the keyed 70/30 split, the
-score-only logistic model and its evaluation, the reference pipeline
+score-only logistic model and its evaluation, the full pipeline
 (alignment one-hot, scores and total), and checks of the label."""
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy(confusion_matrix(spark, data_dir))
 
 
-# --- The reference pipeline: alignment one-hot, scores and total -----------------------------
+# --- The full pipeline: alignment one-hot, scores and total -----------------------------
 
 def complete_labelled_rows(rows: DataFrame, label: str = "validation", categorical: str = "alignment",
                            numbers: list[str] | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Jobs over ``upload_lines``: the three reference jobs run on the raw
-uploaded CSV files (read, profile, answer / fit / classify), the readers
+"""Jobs over ``upload_lines``: the three whole jobs (publisher questions,
+regression, classifier) run on the raw uploaded CSV files (read, profile, answer / fit / classify), the readers
 behind them, the quarantine of unreadable lines, a per-file manifest and
 the merge of info uploads into a current table."""
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL beside it must return exactly what the SQL
+"""Every job with SQL beside it must return exactly what the SQL
 returns, on the small, medium and deliberately messy data folders."""
 
 from __future__ import annotations
