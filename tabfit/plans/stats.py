@@ -232,7 +232,7 @@ def requests_per_day(spark: SparkSession, data_dir: str, late_after_s: int = 360
 
 
 REQUESTS_PER_DAY_SQL = """
-WITH r AS (SELECT DISTINCT request_id, CAST(requested_at AS DATE) AS day,
+WITH r AS (SELECT DISTINCT request_id, CAST(timezone('UTC', requested_at) AS DATE) AS day,
                   epoch_us(received_at) - epoch_us(requested_at) AS delay_us FROM score_requests)
 SELECT day, count(*) AS requests, count(*) FILTER (WHERE delay_us > 3600000000) AS late,
        max(floor(delay_us / 1000000))::BIGINT AS max_delay_s

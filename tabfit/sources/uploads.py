@@ -41,6 +41,8 @@ LABELLED_SCHEMA = T.StructType(
     [T.StructField("Name", T.StringType()), T.StructField("Alignment", T.StringType())]
     + [T.StructField(c, T.IntegerType()) for c in LABELLED_COLUMNS[2:]])
 LABELLED_HEADER = ",".join(LABELLED_COLUMNS)
+# The lines table: one row per line of one upload of a file.
+LINE_COLUMNS_DDL = "file_name string, line_no int, line string, uploaded_at timestamp"
 
 # Extra header fields tolerated beyond a kind's known columns when binding by name.
 HEADER_SLACK = 2
