@@ -15,14 +15,21 @@ the driver and no group is ever gathered into one task.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-group solver runs in Python workers. Pickling this module's
+# functions by value ships the solver with the task, so workers need numpy
+# and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIT_FIELDS = [T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType()),
               T.StructField("n", T.LongType()), T.StructField("r2", T.DoubleType())]
 
