@@ -42,7 +42,7 @@ def alignment_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGNMENT_ONE_HOT_SQL = f"""
 WITH ix AS ({ALIGNMENT_STRING_INDEX_SQL}), k AS (SELECT count(*) AS k FROM ix)
-SELECT alignment, CAST(p.position AS INTEGER) AS position, CASE WHEN p.position = idx THEN 1.0 ELSE 0.0 END AS value
+SELECT alignment, CAST(p.position AS INTEGER) AS position, CAST(CASE WHEN p.position = idx THEN 1.0 ELSE 0.0 END AS DOUBLE) AS value
 FROM ix, k, range(0, k.k - 1) p(position) WHERE k.k >= 2
 """
 

@@ -45,3 +45,17 @@ def test_job_matches_sql(spark, data_root, folder, name, fn, sql):
     data_dir = os.path.join(data_root, folder)
     tol = LOOSE.get(name, 1e-9)
     assert_matches(fn(spark, data_dir), sql, data_dir, ordered=name in ORDERED, rel=tol, abs_=tol)
+
+
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+                 "BOOLEAN": "boolean", "DOUBLE[]": "array<double>", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
+
+@pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
+def test_sql_types_match(spark, data_root, name, fn, sql):
+    from oracle import duckdb_views
+    data_dir = os.path.join(data_root, "sf0.001")
+    con = duckdb_views(data_dir)
+    described = con.execute(f"DESCRIBE {sql}").fetchall()
+    duck = [(row[0], DUCK_TO_SPARK.get(row[1], row[1])) for row in described]
+    assert duck == fn(spark, data_dir).dtypes
