@@ -173,3 +173,82 @@ def test_upsert_keeps_newest_line_per_id(spark, folder):
     got = {r.ID: ((_utc(r.uploaded_at), r.file_name), r.Name, r.Weight)
            for r in jobs.info_upload_upsert(spark, data_dir).collect()}
     assert got == {k: ((v[0][0], v[0][1]), v[1], v[2]) for k, v in best.items()}
+
+
+def _half_away(value, places):
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(value).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def test_info_job_answers(spark, folder):
+    from decimal import Decimal
+    data_dir = folder[0]
+    sums = {}
+    for rec, *_ in _by_header(folder, "info"):
+        if rec["Publisher"] != "Meridian Comics" or rec["Gender"] in (None, "-"):
+            continue
+        s = sums.setdefault(rec["Gender"], [Decimal(0), 0, Decimal(0), 0])
+        if rec["Height"] is not None:
+            s[0] += Decimal(rec["Height"])
+            s[1] += 1
+        if rec["Weight"] is not None:
+            s[2] += Decimal(rec["Weight"])
+            s[3] += 1
+    want = [(g, _half_away(s[0] / s[1], 2) if s[1] else None, _half_away(s[2] / s[3], 0) if s[3] else None)
+            for g, s in sums.items()]
+    want.sort(key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    got = [tuple(r) for r in jobs.info_sql_report(spark, data_dir).collect()]
+    assert got == want
+
+
+def test_regression_job_matches_numpy(spark, folder):
+    import numpy as np
+    data_dir = folder[0]
+    scores = ["Intelligence", "Strength", "Speed", "Durability", "Power", "Combat"]
+    rows = [[_int32(r[c]) for c in [*scores, "Total"]] for r, *_ in _by_header(folder, "stats")]
+    rows = np.array([r for r in rows if None not in r], dtype=float)
+    x = np.column_stack([np.ones(len(rows)), rows[:, :6]])
+    beta, *_ = np.linalg.lstsq(x, rows[:, 6], rcond=None)
+    resid = rows[:, 6] - x @ beta
+    r2 = 1 - resid @ resid / ((rows[:, 6] - rows[:, 6].mean()) @ (rows[:, 6] - rows[:, 6].mean()))
+    got = {r.term: r for r in jobs.stats_regression_report(spark, data_dir).collect()}
+    assert list(got) == ["intercept", *[s.lower() for s in scores]]
+    assert [got[t].coefficient for t in got] == pytest.approx(beta.tolist(), rel=1e-7, abs=1e-7)
+    assert {round(r.r2, 9) for r in got.values()} == {round(r2, 9)}
+    assert {r.r2_pct for r in got.values()} == {int(np.floor(100 * r2 + 0.5))}
+
+
+def test_classifier_job_matches_newton(spark, folder):
+    import hashlib
+
+    import numpy as np
+    data_dir = folder[0]
+    rows = [r for r in _positional(folder, strict=True) if None not in r[1:10]]
+    side = {r: int(hashlib.md5(f"42:{r[0]}".encode()).hexdigest()[:8], 16) % 100 >= 70 for r in rows}
+    train = [r for r in rows if not side[r]]
+    counts = {}
+    for r in train:
+        counts[r[1]] = counts.get(r[1], 0) + 1
+    vocab = sorted(counts, key=lambda v: (-counts[v], v))
+    test = [r for r in rows if side[r] and r[1] in counts]
+    (got,) = jobs.alignment_classification_report(spark, data_dir).collect()
+    if not train:
+        assert (got.tp, got.tn, got.fp, got.fn, got.total, got.test_rows) == (0, 0, 0, 0, 0, 0)
+        assert got.accuracy_pct is None and got.share_tp is None
+        return
+
+    def design(rs):
+        return np.array([[1.0, *[1.0 if r[1] == v else 0.0 for v in vocab[:-1]], *map(float, r[3:10])] for r in rs])
+
+    x, y = design(train), np.array([float(r[2]) for r in train])
+    w = np.zeros(x.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-12 * np.eye(x.shape[1]), x.T @ (y - p))
+    p1 = 1 / (1 + np.exp(-design(test) @ w))
+    lab = np.array([float(r[2]) for r in test])
+    near = int(np.sum(np.abs(p1 - 0.5) < 1e-4))
+    assert abs(got.tp - int(np.sum((lab == 1) & (p1 > 0.5)))) <= near
+    assert abs(got.tn - int(np.sum((lab == 0) & (p1 <= 0.5)))) <= near
+    assert got.test_rows == len(test)
+    assert got.total == int(np.sum(np.isin(lab, [0.0, 1.0])))
