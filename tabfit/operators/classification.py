@@ -32,12 +32,17 @@ def logistic_estimator(features_col: str = "features", label_col: str = "label",
 
 @dataclass
 class LogisticFit:
-    """Coefficients of a fitted logistic model over named numeric columns."""
+    """Coefficients of a fitted logistic model over named numeric columns,
+    with standard errors, z values and p-values (intercept first) from the
+    information matrix of the final IRLS pass."""
 
     columns: list[str]
     intercept: float
     coefficients: list[float]
     n: int
+    std_errors: list[float] | None = None
+    z_values: list[float] | None = None
+    p_values: list[float] | None = None
 
     def p1(self) -> Column:
         """P(label = 1) as a column expression: 1 / (1 + exp(-(b + w.x)))."""
@@ -63,9 +68,16 @@ def fit_logistic(df: DataFrame, label: str, columns: list[str], max_iter: int =
     rows = assembler(columns).transform(df.where(keep).select(F.col(label).cast("double").alias("label"), *columns))
     rows = rows.select("label", "features")
     model = _fit_persisted(logistic_estimator(max_iter=max_iter, tol=tol), rows)
-    n = model.summary.numInstances
+    summary = model.summary
+    # MLlib lists the intercept's statistics last; they are reordered intercept first.
+    def first(values):
+        values = [float(v) for v in values]
+        return values[-1:] + values[:-1]
+
     return LogisticFit(columns=list(columns), intercept=float(model.intercept),
-                       coefficients=[float(v) for v in model.coefficients.toArray()], n=int(n))
+                       coefficients=[float(v) for v in model.coefficients.toArray()], n=int(summary.numInstances),
+                       std_errors=first(summary.coefficientStandardErrors), z_values=first(summary.tValues),
+                       p_values=first(summary.pValues))
 
 
 def classifier_pipeline(categorical: str, numeric: list[str], label: str = "label",

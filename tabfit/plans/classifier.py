@@ -114,6 +114,18 @@ def logistic_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
 
 
+def logistic_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score-only model with the uncertainty of each coefficient: standard
+    error, z value and two-sided p-value, from the information matrix."""
+    model = score_model(spark, data_dir)
+    terms = ["intercept", *model.columns]
+    values = [model.intercept, *model.coefficients]
+    rows = [(t, float(v), se, z, p, model.n)
+            for t, v, se, z, p in zip(terms, values, model.std_errors, model.z_values, model.p_values)]
+    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, z double, "
+                                       "p_value double, n bigint")
+
+
 def _score_test(spark: SparkSession, data_dir: str, model: classification.LogisticFit) -> DataFrame:
     test = features.side(_split(spark, data_dir), "test").where(features.non_null(*SCORES))
     scored = test.select("name", F.col("validation").alias("label"), model.p1().alias("p1"))

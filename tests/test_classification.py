@@ -164,3 +164,19 @@ def test_pipeline_with_a_single_category(spark):
     scored = classification.with_prediction(model.transform(train))
     assert scored.count() == 40
     assert model.stages[-1].coefficients.size == 2
+
+
+def test_coefficient_uncertainty_matches_information_matrix(spark, labelled):
+    from math import erf, sqrt
+    data_dir, pdf = labelled
+    train = pdf[(pdf.bucket < 70)].dropna(subset=["validation", *SCORES])
+    x = np.column_stack([np.ones(len(train)), train[SCORES].to_numpy(float)])
+    w = _newton(x, train.validation.to_numpy(float))
+    p = 1 / (1 + np.exp(-x @ w))
+    se = np.sqrt(np.diag(np.linalg.inv((x * (p * (1 - p))[:, None]).T @ x)))
+    got = {r.term: r for r in classifier.logistic_fit_summary(spark, data_dir).collect()}
+    terms = ["intercept", *SCORES]
+    assert [got[t].std_error for t in terms] == pytest.approx(se.tolist(), rel=1e-5)
+    assert [got[t].z for t in terms] == pytest.approx((w / se).tolist(), rel=1e-5)
+    for t, z in zip(terms, w / se):
+        assert got[t].p_value == pytest.approx(2 * (1 - 0.5 * (1 + erf(abs(z) / sqrt(2)))), abs=1e-6)
