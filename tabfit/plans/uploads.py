@@ -97,6 +97,39 @@ def info_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(merged, path)
 
 
+# Columns of char_info in the order of the info files' columns.
+TABLE_COLUMNS = ["id", "name", "alignment", "gender", "eye_color", "race", "hair_color", "publisher",
+                 "skin_color", "height", "weight"]
+
+
+def info_upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the current table built from every info upload with char_info.
+
+    One row per ID found in either: whether it is in the table and in the
+    uploads, how many distinct versions the table holds for it, and whether
+    the newest uploaded row equals one of those versions (NULL when the ID
+    is missing on one side). Both sides are reduced to one row per ID or per
+    (ID, version) before they meet, so an ID with many rows never multiplies.
+    """
+    values = uploads.INFO_COLUMNS
+    current = current_info(None, info_updates(_lines(spark, data_dir)).select(*values, *INFO_ORDER))
+    current = current.select(F.col("ID").cast("bigint").alias("ID"), *values[1:])
+    table = read_table(spark, data_dir, "char_info").select(
+        *[F.col(t).alias(u) for t, u in zip(TABLE_COLUMNS, values)])
+    versions = table.distinct()
+    per_id = versions.groupBy("ID").agg(F.count(F.lit(1)).alias("table_versions"))
+    same = [current[c].eqNullSafe(versions[c]) for c in values]
+    matched = current.join(versions, same, "left_semi").select("ID", F.lit(True).alias("match"))
+    ids = (current.select("ID", F.lit(True).alias("in_uploads"))
+           .join(per_id.withColumn("in_table", F.lit(True)), "ID", "full")
+           .join(matched, "ID", "left"))
+    both = F.col("in_uploads").isNotNull() & F.col("in_table").isNotNull()
+    return ids.select("ID", F.coalesce("in_table", F.lit(False)).alias("in_table"),
+                      F.coalesce("in_uploads", F.lit(False)).alias("in_uploads"),
+                      F.coalesce("table_versions", F.lit(0)).cast("bigint").alias("table_versions"),
+                      F.when(both, F.coalesce("match", F.lit(False))).alias("upload_matches_table"))
+
+
 # --- Whole jobs on the uploaded files ---------------------------------------------------------
 
 @dataclass

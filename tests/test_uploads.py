@@ -252,3 +252,27 @@ def test_classifier_job_matches_newton(spark, folder):
     assert abs(got.tn - int(np.sum((lab == 0) & (p1 <= 0.5)))) <= near
     assert got.test_rows == len(test)
     assert got.total == int(np.sum(np.isin(lab, [0.0, 1.0])))
+
+
+def test_reconciliation_of_uploads_and_table(spark, folder):
+    data_dir = folder[0]
+    best = {}
+    for rec, name, no, at in _by_header(folder, "info", every_upload=True):
+        if rec["ID"] is None:
+            continue
+        key = int(rec["ID"])
+        vals = tuple(rec[c] for c in INFO[1:9]) + tuple(rec[c] and float(rec[c]) for c in INFO[9:])
+        if key not in best or (at, name, no) > best[key][0]:
+            best[key] = ((at, name, no), vals)
+    versions = {}
+    for r in spark.read.parquet(f"{data_dir}/char_info.parquet").distinct().collect():
+        versions.setdefault(r.id, set()).add(tuple(r)[1:])
+    got = {r.ID: r for r in jobs.info_upload_reconciliation(spark, data_dir).collect()}
+    assert set(got) == set(best) | set(versions)
+    for key, r in got.items():
+        assert (r.in_uploads, r.in_table, r.table_versions) == (key in best, key in versions,
+                                                                len(versions.get(key, ())))
+        if key in best and key in versions:
+            assert r.upload_matches_table == (best[key][1] in versions[key])
+        else:
+            assert r.upload_matches_table is None
