@@ -28,6 +28,11 @@ UPLOAD_LINE_SCHEMA = T.StructType([
 INFO_TYPES = {"ID": "bigint", "Height": "double", "Weight": "double"}
 INFO_ORDER = ["uploaded_at", "file_name", "line_no"]
 QUARANTINE_COLUMNS = ["file_name", "uploaded_at", "line_no", "kind", "reason", "line"]
+CURRENT_SCHEMA = ("ID bigint, Name string, Alignment string, Gender string, EyeColor string, Race string, "
+                  "HairColor string, Publisher string, SkinColor string, Height double, Weight double, "
+                  "file_name string, uploaded_at timestamp")
+QUARANTINE_SCHEMA = "file_name string, uploaded_at timestamp, line_no int, kind string, reason string, line string"
+TOTALS_SCHEMA = "Publisher string, lines bigint, named bigint"
 
 
 def read_upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -76,8 +81,12 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
         try:
             updates = uploads.scan_by_header(batch, "info", types=INFO_TYPES, latest_only=False,
                                              keep_uploaded_at=True)
-            merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
-            current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"), batch_id)
+            # A batch without info rows leaves the current table as it was:
+            # no new version is written, and readers keep the previous one.
+            if not updates.isEmpty():
+                merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
+                current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"),
+                              batch_id)
             append_quarantine(rejected, batch, batch_id)
         finally:
             batch.unpersist()
@@ -85,10 +94,13 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     return _run(stream, handle, checkpoint, available_now)
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest committed current character table of :func:`info_merge_stream`."""
+def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest committed current character table of :func:`info_merge_stream`
+    (empty before any info row has arrived)."""
     table = SnapshotTable(spark, f"{table_root}/current").read()
-    return None if table is None else table.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at")
+    if table is None:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return table.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at")
 
 
 def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
@@ -106,9 +118,10 @@ def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     return _run(stream, handle, checkpoint, available_now)
 
 
-def quarantine_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+def quarantine_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every line set aside so far (empty before the first batch)."""
     rows = BatchLog(spark, f"{table_root}/quarantine").read()
-    return None if rows is None else rows.select(*QUARANTINE_COLUMNS)
+    return spark.createDataFrame([], QUARANTINE_SCHEMA) if rows is None else rows.select(*QUARANTINE_COLUMNS)
 
 
 def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
@@ -130,13 +143,14 @@ def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: s
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = uploads.scan_by_header(batch, "info", types=INFO_TYPES, latest_only=False)
-            counts = rows.groupBy("Publisher").agg(F.count(F.lit(1)).alias("lines"),
-                                                   F.count("Name").alias("named"))
-            before = totals.read(before=batch_id)
-            if before is not None:
-                counts = (before.unionByName(counts).groupBy("Publisher")
-                          .agg(F.sum("lines").alias("lines"), F.sum("named").alias("named")))
-            totals.write(counts, batch_id)
+            if not rows.isEmpty():
+                counts = rows.groupBy("Publisher").agg(F.count(F.lit(1)).alias("lines"),
+                                                       F.count("Name").alias("named"))
+                before = totals.read(before=batch_id)
+                if before is not None:
+                    counts = (before.unionByName(counts).groupBy("Publisher")
+                              .agg(F.sum("lines").alias("lines"), F.sum("named").alias("named")))
+                totals.write(counts, batch_id)
             counted.write(batch.select("file_name", "uploaded_at").distinct(), batch_id)
         finally:
             batch.unpersist()
@@ -144,5 +158,7 @@ def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: s
     return _run(stream, handle, checkpoint, available_now)
 
 
-def publisher_totals(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return SnapshotTable(spark, f"{table_root}/totals").read()
+def publisher_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest running counts per Publisher (empty before any info row has arrived)."""
+    totals = SnapshotTable(spark, f"{table_root}/totals").read()
+    return spark.createDataFrame([], TOTALS_SCHEMA) if totals is None else totals

@@ -91,3 +91,10 @@ def test_requests_are_answered_once_across_restarts(spark):
         q.awaitTermination()
     got = sorted((r.request_id, r.predicted_total, r.predicted_rounded) for r in spark.read.parquet(sink).collect())
     assert got == [(1001, 21.5, 22), (1002, 27.5, 28), (1003, 33.5, 34), (1004, 39.5, 40)]
+
+
+def test_readers_before_any_info_row(spark):
+    root = tempfile.mkdtemp(prefix="tabfit-stream-")
+    assert upload_stream.current_table(spark, root).count() == 0
+    assert upload_stream.quarantine_table(spark, root).columns == upload_stream.QUARANTINE_COLUMNS
+    assert upload_stream.publisher_totals(spark, root).columns == ["Publisher", "lines", "named"]
