@@ -135,3 +135,36 @@ def test_leaky_classifier_and_unseen_category(spark, labelled):
                                         without_ivy)
     with pytest.raises(Exception):
         model.transform(rows.where(F.col("Name") == "Ivy")).collect()
+
+
+def test_declared_schema_binds_by_position(spark):
+    # Made-up labelled file with its columns in another order, a decimal and a short line.
+    text = ("Alignment,Name,Validation,Intelligence,Strength,Speed,Durability,Power,Combat,Total\n"
+            "good,Alder,1,1.0,10,23,28,40,64,215\n"
+            "bad,Birch,0,63\n"
+            "good,Cedar,1,88,14,35,42,35,85,299,17\n")
+    path = _file(text)
+    rows = {r.Alignment: r for r in csv_files.csv_scan_typed(spark, path, LABELLED_SCHEMA).collect()}
+    assert rows["Alder"].Name == "good"
+    assert rows["Alder"].Intelligence is None and rows["Alder"].Strength == 10
+    assert rows["Birch"].Intelligence == 63 and rows["Birch"].Total is None
+    assert rows["Cedar"].Total == 299
+    with pytest.raises(Exception):
+        csv_files.csv_scan_typed(spark, path, LABELLED_SCHEMA, check_header=True).collect()
+
+
+def test_rounding_rules(spark):
+    from tabfit.functions import round_half_away, round_half_up
+    df = spark.createDataFrame([(2.5,), (-2.5,), (1.005,), (0.5,)], "x double")
+    got = df.select(round_half_away("x", 0).alias("a"), round_half_up("x").alias("b"),
+                    round_half_away("x", 2).alias("c")).collect()
+    assert [(r.a, r.b) for r in got] == [(3.0, 3), (-3.0, -2), (1.0, 1), (1.0, 1)]
+    assert got[2].c == 1.01
+
+
+def test_equal_counts_are_indexed_by_value(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "v string")
+    assert [(r.v, r.idx) for r in features.category_index(df, "v").orderBy("idx").collect()] == [
+        ("c", 0.0), ("a", 1.0), ("b", 2.0)]
+    model = features.encoder_stages("v")[0][0].fit(df.where(F.col("v").isNotNull()))
+    assert list(model.labels) == ["c", "a", "b"]
