@@ -44,7 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # A remote (Spark Connect) session has no SparkContext; only the conf counts.
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder "
