@@ -58,18 +58,21 @@ def assembler(inputs: list[str], output: str = "features") -> VectorAssembler:
 
 
 def keyed_split(df: DataFrame, key: str, seed: int = 42, buckets: int = 100, test_from: int = 70,
-                bucket_col: str = "bucket", side_col: str = "side") -> DataFrame:
+                bucket_col: str = "bucket", side_col: str = "side", null_side: str | None = None) -> DataFrame:
     """Label each row 'train' or 'test' by a hash of its key.
 
     The side depends only on the key: rows sharing a key stay together, and
     the split is the same on any partitioning and on recomputation. It is a
-    projection, with no shuffle or sort. A NULL key falls in no bucket, so it
-    is rejected rather than silently dropped from both sides.
+    projection, with no shuffle or sort. A NULL key falls in no bucket: by
+    default it is rejected rather than silently dropped from both sides;
+    ``null_side`` ('train' or 'test') places such rows on one side instead.
     """
     bucket = hash_bucket(F.col(key), seed, buckets)
-    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"split key {key} is NULL"))).otherwise(bucket)
-    return df.withColumn(bucket_col, checked.cast("int")).withColumn(
-        side_col, F.when(F.col(bucket_col) >= test_from, F.lit("test")).otherwise(F.lit("train")))
+    if null_side is None:
+        bucket = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"split key {key} is NULL"))).otherwise(bucket)
+    side = (F.when(F.col(bucket_col).isNull(), F.lit(null_side))
+            .when(F.col(bucket_col) >= test_from, F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn(bucket_col, bucket.cast("int")).withColumn(side_col, side)
 
 
 def random_split(df: DataFrame, train_fraction: float = 0.7, seed: int = 42, side_col: str = "side") -> DataFrame:

@@ -213,7 +213,7 @@ def classifier_job(rows: DataFrame, seed: int = 42) -> ClassifierReport:
                                       categorical="Alignment", numbers=[*STAT_SCORES, "Total"])
     # The parsed rows feed the split check, every fitting pass and the test
     # scoring; they are parsed once and kept for the length of the job.
-    split = features.keyed_split(complete, "Name", seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = features.keyed_split(complete, "Name", seed=seed, null_side="train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_alignment_pipeline(features.side(split, "train"), "Alignment", [*STAT_SCORES, "Total"])
         scored = score_alignment_pipeline(model, features.side(split, "test"))

@@ -180,3 +180,11 @@ def test_coefficient_uncertainty_matches_information_matrix(spark, labelled):
     assert [got[t].z for t in terms] == pytest.approx((w / se).tolist(), rel=1e-5)
     for t, z in zip(terms, w / se):
         assert got[t].p_value == pytest.approx(2 * (1 - 0.5 * (1 + erf(abs(z) / sqrt(2)))), abs=1e-6)
+
+
+def test_null_split_key_is_rejected_or_placed(spark):
+    df = spark.createDataFrame([("Alder",), (None,)], "name string")
+    with pytest.raises(Exception):
+        features.keyed_split(df, "name").collect()
+    placed = {r.name: (r.bucket, r.side) for r in features.keyed_split(df, "name", null_side="train").collect()}
+    assert placed[None] == (None, "train") and placed["Alder"][1] in ("train", "test")

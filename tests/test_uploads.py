@@ -224,7 +224,9 @@ def test_classifier_job_matches_newton(spark, folder):
     import numpy as np
     data_dir = folder[0]
     rows = [r for r in _positional(folder, strict=True) if None not in r[1:10]]
-    side = {r: int(hashlib.md5(f"42:{r[0]}".encode()).hexdigest()[:8], 16) % 100 >= 70 for r in rows}
+    # A NULL name has no bucket and counts as a training row.
+    side = {r: r[0] is not None and int(hashlib.md5(f"42:{r[0]}".encode()).hexdigest()[:8], 16) % 100 >= 70
+            for r in rows}
     train = [r for r in rows if not side[r]]
     counts = {}
     for r in train:
