@@ -98,3 +98,18 @@ def test_readers_before_any_info_row(spark):
     assert upload_stream.current_table(spark, root).count() == 0
     assert upload_stream.quarantine_table(spark, root).columns == upload_stream.QUARANTINE_COLUMNS
     assert upload_stream.publisher_totals(spark, root).columns == ["Publisher", "lines", "named"]
+
+
+def test_replayed_batches_write_the_same_tables(spark):
+    from tabfit.streaming.state import BatchLog, SnapshotTable
+    root = tempfile.mkdtemp(prefix="tabfit-state-")
+    log, snap = BatchLog(spark, f"{root}/log"), SnapshotTable(spark, f"{root}/snap")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    for _ in range(2):
+        log.write(rows, 0)
+        snap.write(rows, 0)
+    log.write(rows.limit(1), 1)
+    snap.write(rows.limit(1), 1)
+    assert log.read().count() == 3 and log.read(before=1).count() == 2
+    assert snap.latest_version() == 1 and snap.latest_version(before=1) == 0
+    assert snap.read(before=1).count() == 2 and snap.read().count() == 1
