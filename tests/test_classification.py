@@ -29,7 +29,7 @@ def _bucket(names):
     return np.array([int(hashlib.md5(f"42:{n}".encode()).hexdigest()[:8], 16) % 100 for n in names])
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def labelled(request, spark, data_root):
     data_dir = os.path.join(data_root, request.param)
     pdf = spark.read.parquet(f"{data_dir}/char_stats_labelled.parquet").toPandas()

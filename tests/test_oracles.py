@@ -14,8 +14,8 @@ from oracle import assert_matches
 PLAN_MODULES = ["tabfit.plans.info", "tabfit.plans.stats", "tabfit.plans.classifier",
                 "tabfit.plans.uploads"]
 ORDERED = {"publisher_gender_averages", "info_sql_report"}
-# Folders checked: smallest scale, medium scale, and the copy with extra nulls and repeats.
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+# Folders checked: the three scales, and the copy with extra nulls and repeats.
+FOLDERS = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 LOOSE = {"linear_fit_coefficients": 1e-7, "linear_r2": 1e-7, "linear_score_requests": 1e-7,
          "linear_score_stats_rows": 1e-6, "regression_report": 1e-7, "linear_fit_per_alignment": 1e-6,
          "stats_regression_report": 1e-7, "regression_largest_residuals": 1e-6,

@@ -29,7 +29,7 @@ def _lstsq(pdf):
     return beta, r2
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_fit_matches_numpy(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     beta, r2 = _lstsq(_complete(spark, data_dir))
@@ -86,7 +86,7 @@ def test_nulls_are_left_out_and_rank_deficient_groups_dropped(spark):
     assert out[0].r2 == pytest.approx(r2, rel=1e-9)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_per_alignment_matches_numpy(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     pdf = _complete(spark, data_dir)
