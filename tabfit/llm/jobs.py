@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
+from tabfit.llm.decontamination import contamination_report
 from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.sources.tables import read_table
 
@@ -11,3 +14,18 @@ from tabfit.sources.tables import read_table
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the bytes they decode to."""
+    ranks = read_ranks(tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_tokens(encode_texts(docs, ranks).drop("text"), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -75,22 +75,22 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def _piece_hashes(letters: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _piece_hashes(letters: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = letters != 0
     starts = np.flatnonzero(inside & (np.concatenate(([True], ~inside[:-1])) | edge[:-1]))
     ends = np.flatnonzero(inside & (np.concatenate((~inside[1:], [True])) | edge[1:])) + 1
     up, down = _power_tables(len(letters) + 1)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(letters * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, in order, and for each text where its words begin and end among them."""
+def located_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hash of each word, in order, its first byte and the one after it; and for each text where its words begin and end among them."""
     letters = table[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    hashes, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    found, at = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))], 0
     while at < len(data):  # a long text is taken in pieces that end between words
         end = at + 2 * BLOCK_BYTES
         if end < len(data):
@@ -100,11 +100,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
                 end += BLOCK_BYTES
             end = at + int(gaps[-1]) + 1 if len(gaps) else len(data)
         end = min(end, len(data))
-        found, begin = _piece_hashes(letters[at:end], edge[at:end + 1])
-        hashes.append(found)
-        starts.append(begin + at)
+        hashes, starts, stops = _piece_hashes(letters[at:end], edge[at:end + 1])
+        found.append((hashes, starts + at, stops + at))
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    hashes, starts, stops = map(np.concatenate, zip(*found))
+    return hashes, starts, stops, np.searchsorted(starts, offsets)
 
 
 def text_words(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -112,4 +112,5 @@ def text_words(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int, n
     data, offsets = text_buffers(texts)
     for first, stop in blocks(offsets):
         part = offsets[first:stop + 1]
-        yield first, stop, *word_hashes(data[part[0]:part[-1]], part - part[0], table)
+        hashes, _, _, ends = located_words(data[part[0]:part[-1]], part - part[0], table)
+        yield first, stop, hashes, ends
