@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from tabfit.llm.decontamination import contamination_report
+from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
+from tabfit.llm.samples import fold
+from tabfit.llm.toxicity import SentenceModel, score_toxicity, train_sentence_model
 from tabfit.sources.tables import read_table
 
 
@@ -29,3 +32,28 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models of the languages that three quarters of the documents name."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    models = train_language_models(docs.filter(~held_out))
+    found = identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, as four fifths of the labels teach it, and how many of its sentences are."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    scored = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("offending").alias("n_offending"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceModel:
+    """The sentence model that the labels outside the held-out fold teach."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"))
