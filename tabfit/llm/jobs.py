@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from tabfit.llm.decontamination import contamination_report
 from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
+from tabfit.llm.personal_data import KINDS, find_personal_data
 from tabfit.llm.samples import fold
 from tabfit.llm.toxicity import SentenceModel, score_toxicity, train_sentence_model
 from tabfit.sources.tables import read_table
@@ -57,3 +58,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceModel:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("base", lambda m: m["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"].cast("string"), m["stop"].cast("string"))), ",")
