@@ -12,8 +12,12 @@ from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.llm.personal_data import KINDS, find_personal_data
 from tabfit.llm.samples import fold
 from tabfit.llm.toxicity import SentenceModel, score_toxicity, train_sentence_model
+from tabfit.llm.url_filter import Rule, judge_urls
 from tabfit.sources.tables import read_table
 
+#: Whole domains and sections of sites that are always taken, or never.
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
@@ -70,3 +74,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"].cast("string"), m["stop"].cast("string"))), ",")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by its URL."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "likeness")
