@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from tabfit.llm.decontamination import contamination_report
+from tabfit.llm.fingerprints import compare_with_following, fingerprint_hashes, likeness
 from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.llm.personal_data import KINDS, find_personal_data
@@ -80,3 +81,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to take each page, by its URL."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "likeness")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
+    rows = compare_with_following(read_table(spark, data_dir, "documents"))
+    hashes = {name: fingerprint_hashes(F.col(name)) for name in ("kept", "edited_kept", "following_kept")}
+    rows = rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), *[h.alias(n) for n, h in hashes.items()])
+    written = [F.array_join(F.transform(name, lambda h: F.lower(F.hex(h))), " ").alias(alias)
+               for name, alias in (("kept", "fingerprint"), ("edited_kept", "edited_fingerprint"))]
+    return rows.select("doc_id", "n_chars", "edited_sha256", *written, likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
+                       likeness(F.col("kept"), F.col("following_kept")).alias("near_next"))
