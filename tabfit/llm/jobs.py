@@ -12,6 +12,7 @@ from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.llm.personal_data import KINDS, find_personal_data
 from tabfit.llm.samples import fold
+from tabfit.llm.sharding import kd_shards
 from tabfit.llm.toxicity import SentenceModel, score_toxicity, train_sentence_model
 from tabfit.llm.url_filter import Rule, judge_urls
 from tabfit.sources.tables import read_table
@@ -92,3 +93,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                for name, alias in (("kept", "fingerprint"), ("edited_kept", "edited_fingerprint"))]
     return rows.select("doc_id", "n_chars", "edited_sha256", *written, likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
                        likeness(F.col("kept"), F.col("following_kept")).alias("near_next"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """A shard and a place in it for every document, the shards of nearly equal size, equal texts together."""
+    docs = read_table(spark, data_dir, "documents")
+    size, chars = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1, F.coalesce(F.length("text"), F.lit(0)) + 1
+    rows = docs.select("doc_id", size.alias("weight"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                       F.xxhash64("text").alias("group"), F.log2(size).alias("log_size"), (size / chars).alias("bytes_per_character"))
+    return kd_shards(rows, ["log_size", "bytes_per_character"], shards).select(
+        "doc_id", F.col("weight").alias("size"), "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+        "slot", F.lit(None).cast("int").alias("grown_shard"))
