@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from tabfit.llm.decontamination import contamination_report
+from tabfit.llm.extraction import extract_main_text
 from tabfit.llm.fingerprints import compare_with_following, fingerprint_hashes, likeness
 from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
@@ -61,7 +62,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceModel:
     """The sentence model that the labels outside the held-out fold teach."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return taught_by_labels(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def taught_by_labels(docs: DataFrame, labels: DataFrame) -> SentenceModel:
+    """The sentence model that these documents' labels teach, but for one fold in five."""
     known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"))
 
@@ -104,3 +109,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return kd_shards(rows, ["log_size", "bytes_per_character"], shards).select(
         "doc_id", F.col("weight").alias("size"), "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

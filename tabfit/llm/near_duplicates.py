@@ -198,45 +198,65 @@ def _blocks(groups: DataFrame) -> DataFrame:
         F.xxhash64("loose", "p.low", "p.high").alias("task"), (F.col("part") != F.col("p.low")).cast("int").alias("side"), "rec", "text")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """Each document's number of distinct shingles and the smallest doc_id that it reaches over links.
-
-    Takes columns doc_id (a whole number) and text and returns one row for each
-    row given: doc_id, n_shingles, component_id, kept (doc_id = component_id).
-    Words are the runs between white space, A-Z lower-cased. Texts that are null
-    or have no word have no shingle and stand alone. Rows with the same doc_id
-    count as different documents; a null doc_id is linked as any other, but
-    names a component only if none of its documents has an id, and is then kept
-    once for each such row.
-
-    Equal sets are collapsed first, so that copies cost one row from then on.
-    The number of text comparisons grows with the square of the distinct texts
-    of one loose group, in tasks of at most two blocks of ``GROUP_BYTES``.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    signed = checkpointed(hashed.mapInArrow(_sign, "doc_id long, text_hash long, " + SIGNATURE))
-    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")
+def _linked(docs: DataFrame) -> DataFrame:
+    """For each row of (doc_id, text, text_hash): doc_id, n_shingles, set_key, and ``least``, the component's first document."""
+    hashed = docs.select("doc_id", "text", "text_hash")
+    signed = checkpointed(hashed.mapInArrow(_sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, {SIGNATURE}"))
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("one")
     sets = (signed.filter("set_key is not null").groupBy("set_key")
             .agg(one, F.first("tokens").alias("tokens"), F.first("paths").alias("paths"))
-            .select("set_key", "one.doc_id", "one.text_hash", "tokens", "paths", F.monotonically_increasing_id().alias("rec")))
+            .select("set_key", "one", "tokens", "paths", F.monotonically_increasing_id().alias("rec")))
     sets = checkpointed(sets)
 
     met = _small_nodes(sets).join(sets.select("rec", "tokens"), "rec")
     met = met.repartition("node").sortWithinPartitions("node", "rec")
     loose = connected_components(met.mapInArrow(_loose_edges, "a long, b long"))
     groups = (loose.select(F.col("id").alias("rec"), F.col("component").alias("loose"))
-              .join(sets.select("rec", "doc_id", "text_hash"), "rec"))
+              .join(sets.select("rec", "one.doc_id", "one.text_hash"), "rec"))
     same = hashed["doc_id"].eqNullSafe(groups["doc_id"]) & (hashed["text_hash"] == groups["text_hash"])
     texts = groups.join(hashed, same).groupBy("loose", "rec").agg(F.min("text").alias("text"))
     tasks = _blocks(texts).repartition("task").sortWithinPartitions("task", "rec")
     linked = connected_components(tasks.mapInArrow(_exact_edges, "a long, b long"))
 
-    named = sets.select("set_key", "rec", "doc_id").join(linked.withColumnRenamed("id", "rec"), "rec", "left")
+    named = sets.select("set_key", "rec", "one").join(linked.withColumnRenamed("id", "rec"), "rec", "left")
     named = named.withColumn("component", F.coalesce("component", "rec"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("set_key", "component_id")
-    own = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"))
+    least = named.groupBy("component").agg(F.min("one").alias("least"))
+    named = named.join(least, "component").select("set_key", "least")
+    return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
+
+
+def _with_hash(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"text": F.col("text").cast("string"), "text_hash": F.xxhash64(F.col("text").cast("string"))})
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """Each document's number of distinct shingles and the smallest doc_id that it reaches over links.
+
+    Takes columns doc_id and text and returns one row for each row given:
+    doc_id, n_shingles, component_id, kept (doc_id = component_id). Words are the
+    runs between white space, A-Z lower-cased. Texts that are null or have no
+    word have no shingle and stand alone. Rows with the same doc_id count as
+    different documents. A null doc_id is linked as any other, but names a
+    component only if none of its documents has an id.
+
+    Equal sets are collapsed first, so that copies cost one row from then on.
+    The number of text comparisons grows with the square of the distinct texts
+    of one loose group, in tasks of at most two blocks of ``GROUP_BYTES``.
+    """
+    own = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id"))
+    return (_linked(_with_hash(docs.select("doc_id", "text"))).select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each component: that with the smallest doc_id, of equal ids the one whose text hashes lowest.
+
+    Of rows that agree in both, one stays. Documents without a word all stay.
+    """
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    first = _linked(_with_hash(docs.select("doc_id", "text"))).filter("set_key is not null").select(
+        F.col("least.doc_id").alias("first_id"), F.col("least.text_hash").alias("first_hash")).distinct()
+    same = hashed["doc_id"].eqNullSafe(first["first_id"]) & (hashed["text_hash"] == first["first_hash"])
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = hashed.filter(has_words).join(first, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.drop("text_hash").union(docs.filter(~has_words))
