@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces that are encoded separately: words with their leading space, numbers, signs, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces, and encoded words with their signs, that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 TWO_SPACES = re.compile(r"\s\s")
 #: Longer pieces aren't remembered.
 REMEMBERED_CHARS = 40
