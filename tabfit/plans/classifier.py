@@ -53,10 +53,11 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _labelled(spark, data_dir)
     stages, vec = features.encoder_stages("alignment")
     indexer = stages[0].fit(table.where(F.col("alignment").isNotNull()))
-    rows = table.where(features.non_null("alignment", *MODEL_NUMBERS))
-    indexed = indexer.transform(rows)
-    encoded = stages[1].fit(indexed).transform(indexed)
-    assembled = features.assembler([vec, *MODEL_NUMBERS]).transform(encoded)
+    encoded = indexer.transform(table.where(features.non_null("alignment", *MODEL_NUMBERS)))
+    codes = []
+    if len(indexer.labels) > 1:  # a single alignment has no indicator
+        encoded, codes = stages[1].fit(encoded).transform(encoded), [vec]
+    assembled = features.assembler([*codes, *MODEL_NUMBERS]).transform(encoded)
     return assembled.select("name", F.col("validation").alias("label"),
                             vector_to_array("features").alias("features"))
 
@@ -187,6 +188,15 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(F.col("total") > 0, round_half_up(pct)).alias("accuracy_pct"))
 
 
+def alignment_prediction_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, both probabilities and prediction of the full classifier for every
+    complete test row whose alignment the training rows hold."""
+    rows = _split(spark, data_dir).where(features.non_null("alignment", *MODEL_NUMBERS))
+    model = fit_alignment_pipeline(complete_labelled_rows(features.side(rows, "train")))
+    scored = score_alignment_pipeline(model, features.side(rows, "test"))
+    return scored.select("name", "alignment", F.col("validation").alias("label"), "p0", "p1", "prediction")
+
+
 def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted pipeline as a table: the learnt vocabulary with its indices,
     then every coefficient (intercept, one per indicator, one per number)."""

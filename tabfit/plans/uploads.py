@@ -5,8 +5,8 @@ the merge of info uploads into a current table."""
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -52,9 +52,10 @@ def labelled_csv_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.scan_by_position(_lines(spark, data_dir), strict=True)
 
 
-def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the current files that cannot become a row, with the reason."""
-    return uploads.quarantine(_lines(spark, data_dir))
+def upload_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every line of the current files that cannot become a row, with the reason, written as a table of its own."""
+    path = path or f"{table_root(spark)}/tabfit/quarantine/{uuid.uuid4().hex}"
+    return write_table(uploads.quarantine(_lines(spark, data_dir)), path)
 
 
 def upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,12 @@ def upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 INFO_ORDER = ["uploaded_at", "file_name", "line_no"]
 
 
+INFO_TYPES = {"ID": "bigint", "Height": "double", "Weight": "double"}
+
+
 def info_updates(lines: DataFrame) -> DataFrame:
     """Info lines of every upload (not only the latest per file), typed and bound by header."""
-    return uploads.scan_by_header(lines, "info", latest_only=False, keep_uploaded_at=True)
+    return uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False, keep_uploaded_at=True)
 
 
 def current_info(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -86,15 +90,52 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def info_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current character table from all info uploads, written as a table
-    (under the checkpoint folder, or the warehouse) and read back."""
-    lines = _lines(spark, data_dir)
-    updates = info_updates(lines)
-    merged = current_info(None, updates.select(*uploads.INFO_COLUMNS, *INFO_ORDER))
-    tag = hashlib.md5(data_dir.encode()).hexdigest()[:12]
-    path = f"{table_root(spark)}/tabfit/info_current/{tag}/{uuid.uuid4().hex}"
-    return write_table(merged, path)
+#: The current table is kept in so many parts by a hash of the ID, so that an upsert rewrites only those it changes.
+TABLE_PARTS = 16
+
+
+def stored_info(spark: SparkSession, path: str) -> DataFrame:
+    """The current character table at ``path``: the newest version of each of its parts."""
+    table = spark.read.parquet(path)
+    newest = table.groupBy("part").agg(F.max("version").alias("version"))
+    return table.join(F.broadcast(newest), ["part", "version"])  # a row for each part
+
+
+def upsert_info(spark: SparkSession, path: str, lines: DataFrame, first: bool = False) -> DataFrame:
+    """Merge the info lines of new uploads into the current table at ``path`` and return it.
+
+    With ``first`` the table is begun. An ID keeps its newest line, whatever
+    order uploads come in. Only parts that hold an ID whose row changes get a
+    new version; without any change nothing is written.
+    """
+    part = F.pmod(F.xxhash64(F.col("ID").cast("bigint")), F.lit(TABLE_PARTS)).cast("int")
+    updates = merge.latest_per_key(info_updates(lines), "ID", INFO_ORDER, uploads.INFO_COLUMNS[1:]).withColumn("part", part)
+    values = [*uploads.INFO_COLUMNS, *INFO_ORDER]
+    if first:
+        updates.withColumn("version", F.lit(1)).repartition("part").write.partitionBy("part", "version").parquet(path)
+        return stored_info(spark, path)
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = stored_info(spark, path)
+        old = current.select("ID", F.struct(*INFO_ORDER).alias("old"))
+        newer = updates.join(old, "ID", "left").where(F.col("old").isNull() | (F.struct(*INFO_ORDER) > F.col("old")))
+        parts = [r.part for r in newer.select("part").distinct().collect()]
+        if parts:
+            version = current.agg(F.max("version")).first()[0] or 0
+            touched = F.col("part").isin(parts)
+            merged = merge.merge_latest(current.where(touched).select(*values), updates.where(touched).select(*values),
+                                        "ID", INFO_ORDER, uploads.INFO_COLUMNS[1:])
+            (merged.withColumns({"part": part, "version": F.lit(version + 1)}).repartition("part")
+             .write.mode("append").partitionBy("part", "version").parquet(path))
+    finally:
+        updates.unpersist()
+    return stored_info(spark, path)
+
+
+def info_upload_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The current character table from all info uploads, begun at ``path`` (a new folder if None) and read back."""
+    path = path or f"{table_root(spark)}/tabfit/info_current/{uuid.uuid4().hex}"
+    return upsert_info(spark, path, _lines(spark, data_dir), first=True).select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at")
 
 
 # Columns of char_info in the order of the info files' columns.
@@ -145,25 +186,40 @@ def info_job(spark: SparkSession, rows: DataFrame, publisher: str = PUBLISHER,
     """The info job: profile the rows, register them for SQL, and answer the
     three publisher questions in SQL. Each answer is a lazy DataFrame."""
     profile = describe_columns(rows, uploads.INFO_COLUMNS)
-    lit = publisher.replace("'", "''")
-    named = sql_over_view(spark, rows, f"SELECT count(Name) AS named FROM {view_name} WHERE Publisher = '{lit}'",
-                          view_name)
-    roster = spark.sql(f"SELECT Name, Gender, EyeColor, Race, HairColor FROM {view_name} WHERE Publisher = '{lit}'")
+    only = {"publisher": publisher}
+    named = sql_over_view(spark, rows, f"SELECT count(Name) AS named FROM {view_name} WHERE Publisher = :publisher",
+                          view_name, only)
+    roster = spark.sql(f"SELECT Name, Gender, EyeColor, Race, HairColor FROM {view_name} WHERE Publisher = :publisher", only)
     averages = spark.sql(f"""
         SELECT Gender AS gender,
                CAST(ROUND(AVG(TRY_CAST(Height AS DECIMAL(30,6))), 2) AS DOUBLE) AS height,
                CAST(ROUND(AVG(TRY_CAST(Weight AS DECIMAL(30,6))), 0) AS DOUBLE) AS weight
         FROM {view_name}
-        WHERE Publisher = '{lit}' AND Gender != '-'
+        WHERE Publisher = :publisher AND Gender != '-'
         GROUP BY Gender
-        ORDER BY height DESC NULLS LAST, gender ASC""")
+        ORDER BY height DESC NULLS LAST, gender ASC""", only)
     return InfoReport(profile, named, roster, averages)
 
 
-def info_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean height and weight per known gender of the publisher, from the uploaded info files."""
-    rows = uploads.scan_by_header(_lines(spark, data_dir), "info")
-    return info_job(spark, rows).averages
+def _kept(spark: SparkSession, job: str, rows: DataFrame, work: Callable[[DataFrame], dict[str, DataFrame]],
+          folder: str | None) -> dict[str, DataFrame]:
+    """Parse ``rows`` once, write every table that the job makes of them below
+    ``folder`` (a new one for this run if None) and return the tables read back."""
+    folder = folder or f"{table_root(spark)}/tabfit/{job}/{uuid.uuid4().hex}"
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: write_table(table, f"{folder}/{name}") for name, table in work(rows).items()}
+    finally:
+        rows.unpersist()
+
+
+def info_sql_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Mean height and weight per known gender of the publisher, from the uploaded info files.
+
+    Writes the column profile, the count of named characters, the roster and
+    these averages as tables below ``folder``."""
+    report = _kept(spark, "info_report", uploads.scan_by_header(_lines(spark, data_dir), "info"), lambda rows: vars(info_job(spark, rows)), folder)
+    return report["averages"].orderBy(F.col("height").desc_nulls_last(), "gender")
 
 
 @dataclass
@@ -192,10 +248,16 @@ def regression_job(rows: DataFrame, requests: DataFrame) -> RegressionReport:
     return RegressionReport(shaped, profile, coefficients, predictions)
 
 
-def stats_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares coefficients of Total on the six scores from the uploaded stats files, with R²."""
-    rows = uploads.scan_by_header(_lines(spark, data_dir), "stats")
-    return regression_job(rows, read_table(spark, data_dir, "score_requests")).coefficients
+def stats_regression_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Least-squares coefficients of Total on the six scores from the uploaded stats files, with R².
+
+    Writes the column profile, these coefficients and a prediction for every
+    score request as tables below ``folder``."""
+    def work(rows: DataFrame) -> dict[str, DataFrame]:
+        report = regression_job(rows, read_table(spark, data_dir, "score_requests"))
+        return {"profile": report.profile, "coefficients": report.coefficients.coalesce(1), "predictions": report.predictions}
+
+    return _kept(spark, "regression_report", uploads.scan_by_header(_lines(spark, data_dir), "stats"), work, folder)["coefficients"]
 
 
 @dataclass
@@ -228,7 +290,9 @@ def classifier_job(rows: DataFrame, seed: int = 42) -> ClassifierReport:
     return ClassifierReport(profile, out)
 
 
-def alignment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out confusion matrix and accuracy of the classifier trained on the uploaded labelled files."""
+def alignment_classification_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Held-out confusion matrix and accuracy of the classifier trained on the uploaded labelled files.
+
+    Writes the column profile and this evaluation as tables below ``folder``."""
     rows = uploads.scan_by_position(_lines(spark, data_dir), strict=True)
-    return classifier_job(rows).evaluation
+    return _kept(spark, "classification_report", rows, lambda rows: vars(classifier_job(rows)), folder)["evaluation"]

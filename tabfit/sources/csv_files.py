@@ -38,11 +38,11 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], schema: T.StructT
             .option("mode", mode).schema(schema).csv(path))
 
 
-def sql_over_view(spark: SparkSession, df: DataFrame, sql: str, name: str) -> DataFrame:
-    """Register ``df`` as the temporary view ``name`` and run ``sql`` against it.
+def sql_over_view(spark: SparkSession, df: DataFrame, sql: str, name: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``sql`` against it, its parameters bound to ``args``.
 
     The statement is analysed at once, so the returned DataFrame keeps the
     plan it was given even if the view is later replaced.
     """
     df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.sql(sql, args)

@@ -44,8 +44,6 @@ LABELLED_HEADER = ",".join(LABELLED_COLUMNS)
 # The lines table: one row per line of one upload of a file.
 LINE_COLUMNS_DDL = "file_name string, line_no int, line string, uploaded_at timestamp"
 
-# Extra header fields tolerated beyond a kind's known columns when binding by name.
-HEADER_SLACK = 2
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -108,6 +106,12 @@ def latest_uploads(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("uploaded_at").alias("uploaded_at"))
 
 
+def widest_header(lines: DataFrame) -> int:
+    """The number of fields in the longest header line; 0 without one. One pass over the headers alone."""
+    width = F.max(field_count(clean_text(F.col("line"), F.col("line_no"))))
+    return lines.where(F.col("line_no") == 1).agg(width.alias("width")).first().width or 0
+
+
 def classified_lines(lines: DataFrame, latest_only: bool = True, kinds: list[str] | None = None) -> DataFrame:
     """Every distinct line of the chosen uploads, judged.
 
@@ -122,10 +126,10 @@ def classified_lines(lines: DataFrame, latest_only: bool = True, kinds: list[str
     is read; the header is parsed once per upload and joined on
     (file_name, uploaded_at).
     """
-    width = max(len(KIND_COLUMNS[k]) for k in (kinds or KIND_COLUMNS)) + HEADER_SLACK
     rows = lines.select("file_name", "line_no", "line", "uploaded_at").withColumn("kind", file_kind())
     if kinds:
         rows = rows.where(F.col("kind").isin(*kinds))
+    width = max(widest_header(rows), *(len(KIND_COLUMNS[k]) for k in (kinds or KIND_COLUMNS)))
     if latest_only:
         rows = rows.join(latest_uploads(rows), ["file_name", "uploaded_at"], "left_semi")
     rows = distinct_lines(rows).withColumn("text", clean_text(F.col("line"), F.col("line_no")))

@@ -1,11 +1,11 @@
 """Answering score requests as they arrive.
 
 A linear model fitted once in batch is applied as a column expression to
-the request stream. Resent copies are dropped by streaming de-duplication on
-(request_id, received_at) under a watermark on received_at, the order in
-which requests reach the service, so the de-duplication state stays bounded
-however late a request was made. The parquet file sink with a checkpoint
-writes each answer exactly once across stops and restarts.
+the request stream. A request is answered once, however late it arrives and
+however often it is sent again: the ids answered so far are kept for good in
+Spark's RocksDB state store, which spreads them over the tasks and holds them
+on disk beyond memory. The parquet file sink with a checkpoint writes each
+answer exactly once across stops and restarts.
 """
 
 from __future__ import annotations
@@ -29,9 +29,13 @@ def read_request_stream(spark: SparkSession, landing: str, files_per_batch: int
     return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def answered(stream: DataFrame, model: LinearFit, resend_window: str = "1 hour") -> DataFrame:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def answered(stream: DataFrame, model: LinearFit) -> DataFrame:
     """One answer per request: predicted total and its whole-number rounding."""
-    unique = stream.withWatermark("received_at", resend_window).dropDuplicates(["request_id", "received_at"])
+    unique = stream.dropDuplicates(["request_id"])
     pred = model.prediction(SCORES)
     return unique.select("request_id", "requested_at", pred.alias("predicted_total"),
                          round_half_up(pred).alias("predicted_rounded"))
@@ -43,4 +47,13 @@ def score_request_stream(stream: DataFrame, model: LinearFit, sink: str, checkpo
     writer = (answered(stream, model).writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKS_DB)  # read when the query starts
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)

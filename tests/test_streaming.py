@@ -113,3 +113,21 @@ def test_replayed_batches_write_the_same_tables(spark):
     assert log.read().count() == 3 and log.read(before=1).count() == 2
     assert snap.latest_version() == 1 and snap.latest_version(before=1) == 0
     assert snap.read(before=1).count() == 2 and snap.read().count() == 1
+
+
+def test_a_request_hours_out_of_order_is_answered_and_a_resent_one_is_not(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from tabfit.operators.regression import LinearFit
+    from tabfit.streaming import requests
+
+    model = LinearFit(requests.SCORES, intercept=1.0, coefficients=[1.0] * 6, n=1, r2=1.0)
+    noon = datetime(2026, 5, 1, 12)
+    arrivals = [(1, noon), (2, noon + timedelta(hours=1)), (3, noon + timedelta(hours=9)), (4, noon + timedelta(hours=2)),
+                (2, noon + timedelta(days=3)), (5, noon + timedelta(days=4))]
+    for number, (request, at) in enumerate(arrivals):
+        row = [(request, "made up", 1, 2, 3, 4, 5, 6, noon, at)]
+        spark.createDataFrame(row, requests.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = requests.read_request_stream(spark, str(tmp_path / "in"))
+        requests.score_request_stream(stream, model, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+        assert spark.read.parquet(str(tmp_path / "out")).count() == len({r for r, _ in arrivals[:number + 1]})

@@ -246,7 +246,8 @@ def test_classifier_job_matches_newton(spark, folder):
     w = np.zeros(x.shape[1])
     for _ in range(60):
         p = 1 / (1 + np.exp(-x @ w))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-12 * np.eye(x.shape[1]), x.T @ (y - p))
+        # Total is the sum of the scores, so the columns depend on each other and the shortest step is taken.
+        w += np.linalg.lstsq((x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p), rcond=None)[0]
     p1 = 1 / (1 + np.exp(-design(test) @ w))
     lab = np.array([float(r[2]) for r in test])
     near = int(np.sum(np.abs(p1 - 0.5) < 1e-4))
