@@ -12,9 +12,9 @@ from tabfit.llm.fingerprints import compare_with_following, fingerprint_hashes,
 from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.llm.personal_data import KINDS, find_personal_data
-from tabfit.llm.samples import fold
+from tabfit.llm.samples import fold, hashed_sample
 from tabfit.llm.sharding import kd_shards
-from tabfit.llm.toxicity import SentenceModel, score_toxicity, train_sentence_model
+from tabfit.llm.toxicity import TRAIN_ROWS, SentenceModel, score_toxicity, train_sentence_model
 from tabfit.llm.url_filter import Rule, judge_urls
 from tabfit.sources.tables import read_table
 
@@ -67,7 +67,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceModel:
 
 def taught_by_labels(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """The sentence model that these documents' labels teach, but for one fold in five."""
-    known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter("toxic in (0, 1)")
+    # Only about TRAIN_ROWS labels of each kind are left, so the documents needn't be shuffled to meet them.
+    known = F.broadcast(hashed_sample(known, "doc_id", "toxic", TRAIN_ROWS))
     return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"))
 
 

@@ -24,7 +24,7 @@ from tabfit.llm.words import LETTERS, blocks, located_words, mix, text_buffers
 ORDER = 5
 DISCOUNT = 0.75
 #: Documents of each language that the models are fitted on, and of all languages together, at most.
-TRAIN_ROWS, ALL_ROWS = 1500, 12_000
+TRAIN_ROWS, ALL_ROWS = 500, 4000
 #: Of the sample's own texts, so many in a thousand may be rejected.
 REJECTED_PER_MILLE = 2
 UNDETERMINED = "und"

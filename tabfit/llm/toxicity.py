@@ -20,7 +20,7 @@ from tabfit.llm.samples import hashed_sample
 from tabfit.llm.words import LETTERS, blocks, located_words, text_buffers
 
 #: Labelled documents of each label that a model is fitted on, at most.
-TRAIN_ROWS = 6000
+TRAIN_ROWS = 3000
 #: Words have a weight if so many training documents hold them, and toxic ones more often than chance would by so many standard errors.
 LEAST_DOCUMENTS, LEAST_EXCESS = 3, 4.0
 STEPS, RATE, SHRINK = 150, 0.1, 1e-5
