@@ -99,11 +99,12 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     entities = nearby.select("entity", "text_hash", "term").distinct()
     pairs = entities.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TEXTS)
     pairs = checkpointed(pairs)
-    texts = docs.filter("text is not null").select("text_hash", "text")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"), "text_hash")
-    everywhere = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.approx_count_distinct("text_hash", 0.02).alias("texts"))
+    # Copies of a text count once. Words are counted before they meet those that stand near personal data.
+    texts = docs.filter("text is not null").dropDuplicates(["text_hash", "size"])
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    everywhere = words.groupBy("term").agg(F.count("*").alias("texts"))
     known = entities.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-    total = texts.agg(F.approx_count_distinct("text_hash", 0.02)).first()[0]
+    total = docs.filter("text is not null").select("text_hash", "size").distinct().count()
     informed = pairs.join(everywhere, "term").join(known, "entity")
     shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("mentions") * F.greatest("texts", "together")))
     share = shared / F.log(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("mentions")))
