@@ -16,8 +16,10 @@ from tabfit.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are less likely toxic than not, as the labels teach it."""
     model = jobs.taught_by_labels(docs, read_table(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("document"), "text"), model)
-    return scored.filter(F.col("score") < 0.5).select("document.*")
+    # The other columns travel in a struct, so that none clashes with the score; the text goes along once.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    scored = toxicity.score_toxicity(docs.select(others, "text"), model).filter(F.col("score") < 0.5)
+    return scored.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
