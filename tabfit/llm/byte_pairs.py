@@ -162,6 +162,11 @@ class BytePairs:
             found[i] = known.get(words[i]) or self._remember(known, words[i], self._ids(" " + words[i]))
         return np.frombuffer(self._ids(first) + b"".join(found), np.int32)
 
+    def forget(self) -> None:
+        """Let go of the pieces and words encoded so far."""
+        self.packed.clear()
+        self.words.clear()
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token.__getitem__, ids))
 
@@ -191,6 +196,12 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = byte_pairs(ranks)
+        try:
+            yield from encoded(own, batches)
+        finally:  # the worker may wait for other work, with what it holds
+            own.forget()
+
+    def encoded(own: BytePairs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in blocks(text_buffers(batch.column("text"))[1]):
                 part = batch[first:stop]

@@ -69,10 +69,13 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray) -> SentenceModel:
     if not base or toxic.min() == toxic.max():
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))) if base else -4.0)
     hashes, sentence, text = map(np.concatenate, zip(*parts))
+    del parts
     words, word = np.unique(hashes, return_inverse=True)
+    del hashes
     once = np.unique(word * len(toxic) + text[sentence])
     held = np.bincount(once // len(toxic), minlength=len(words))
     bad = np.bincount(once // len(toxic), toxic[once % len(toxic)], len(words))
+    del once
     kept = (held >= LEAST_DOCUMENTS) & (bad - held * share >= LEAST_EXCESS * np.sqrt(held * share * (1 - share)))
     odds = np.log((bad + 0.5) / (held - bad + 0.5))[kept] - np.log(share / (1 - share))
     number = np.cumsum(kept) - 1
