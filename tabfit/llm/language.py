@@ -1,6 +1,8 @@
 """Language identification by character models with interpolated Kneser-Ney smoothing.
 
 Each language's model predicts the letters of a word from those before them.
+It is learned from all texts that name the language: their n-grams are counted
+where the texts are, and only the counts are gathered.
 All models share arrays of n-gram hashes, sorted, beside which stand each
 language's probabilities. A text has the language under which its letters have
 the lowest cross-entropy.
@@ -18,14 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.samples import hashed_sample
 from tabfit.llm.words import LETTERS, blocks, located_words, mix, text_buffers
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Documents of each language that the models are fitted on, and of all languages together, at most.
-TRAIN_ROWS, ALL_ROWS = 500, 4000
-#: Of the sample's own texts, so many in a thousand may be rejected.
+#: One text in so many tells how badly a language's own texts may fit, by models that the others teach.
+TESTED = 10
+#: Of a language's own texts, so many in a thousand may be rejected.
 REJECTED_PER_MILLE = 2
 UNDETERMINED = "und"
 
@@ -48,19 +49,23 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
             np.repeat(np.arange(len(offsets) - 1), np.diff(ends)), word)
 
 
-def _grams(codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The places to predict; for each order the n-grams that end there; and how many letters each may hold.
+def _places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places to predict, and how many letters an n-gram that ends there may hold.
 
     A letter or the end of a word is predicted from the letters before it in the word, and the word's beginning."""
     inside = codes != 0
     at = np.flatnonzero(inside[1:] | inside[:-1]) + 1
     since = np.arange(len(codes)) - np.maximum.accumulate(np.where(inside, -1, np.arange(len(codes))))
-    room = np.where(inside[at], since[at] + 1, since[at - 1] + 2)
+    return at, np.minimum(np.where(inside[at], since[at] + 1, since[at - 1] + 2), ORDER)
+
+
+def _grams(codes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """For each order the n-grams that end at each place."""
     keys, total = [], np.zeros(len(at), np.uint64)
     for k in range(ORDER):
         total = mix(total * np.uint64(0x10001) + codes[np.maximum(at - k, 0)].astype(np.uint64) + np.uint64(k + 1))
         keys.append(total)
-    return at, keys, np.minimum(room, ORDER)
+    return keys
 
 
 def _contexts(codes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
@@ -83,8 +88,8 @@ class LanguageModels:
 
     def log_likelihood(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places predicted, and the log probability of each under each language."""
-        at, keys, room = _grams(codes)
-        contexts = _contexts(codes, at)
+        at, room = _places(codes)
+        keys, contexts = _grams(codes, at), _contexts(codes, at)
         out = np.zeros((len(at), len(self.languages)), np.float32)
         open_ = np.ones(len(at), bool)
         for k in reversed(range(ORDER)):
@@ -114,16 +119,35 @@ class LanguageModels:
         return -np.stack([np.bincount(text, column[word], n) for column in by_word], 1) / total[:, None], np.bincount(text, letters[word], n)
 
 
-def fit_language_models(texts: pa.Array, languages: np.ndarray) -> LanguageModels:
-    """Fit a model of each language to its texts; nine texts in ten give the counts, the others the limits for rejection."""
-    names, label = np.unique(languages, return_inverse=True)
-    counted = np.arange(len(label)) % 10 != 9
-    data, offsets = text_buffers(pc.utf8_lower(texts.filter(pa.array(counted))))
-    codes, owner, text, word = _distinct_words(data, offsets)
-    used = label[counted]
-    uses = np.stack([np.bincount(word, used[text] == i, int(owner[-1])) for i in range(len(names))], 1)
-    at, keys, room = _grams(codes)
-    uses, before = uses[owner[at - 1]], _contexts(codes, at)
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest n-gram at each place of the texts, ``ORDER`` letters with spaces for what is no letter, counted by language."""
+    for batch in batches:
+        data, offsets = text_buffers(pc.utf8_lower(batch.column("text")))
+        named = batch.column("lang").dictionary_encode()
+        group = named.indices.to_numpy() * 2 + batch.column("tested").to_numpy(zero_copy_only=False)
+        for first, stop in blocks(offsets):
+            part = offsets[first:stop + 1]
+            codes, owner, text, word = _distinct_words(data[part[0]:part[-1]], part - part[0])
+            at, room = _places(codes)
+            _, one, gram = np.unique(np.choose(room - 1, _grams(codes, at)), return_index=True, return_inverse=True)
+            back = np.arange(ORDER - 1, -1, -1)
+            letters = np.where(back < room[one, None], codes[np.maximum(at[one, None] - back, 0)], 0)
+            letters = pa.array(np.where(letters == 0, ord(" "), letters).astype("<u4").view(f"<U{ORDER}").ravel(), pa.string())
+            of = group[first:stop][text]
+            for own in np.unique(of).tolist():
+                uses = np.bincount(word[of == own], minlength=int(owner[-1]))
+                count = np.bincount(gram, uses[owner[at - 1]], len(one)).astype(np.int64)
+                seen = np.flatnonzero(count)
+                yield pa.RecordBatch.from_arrays([
+                    letters.take(pa.array(seen)), pa.array([named.dictionary[own // 2].as_py()] * len(seen), pa.string()),
+                    pa.array(np.full(len(seen), own % 2 == 1)), pa.array(count[seen])], ["gram", "lang", "tested", "n"])
+
+
+def fit_language_models(names: list[str], letters: np.ndarray, uses: np.ndarray) -> LanguageModels:
+    """Fit a model of each language to the longest n-grams, rows of ``ORDER`` letters, and how often each language uses them."""
+    codes, at = letters.ravel(), np.arange(len(letters)) * ORDER + ORDER - 1
+    room = np.minimum(np.cumprod(letters[:, -2::-1] != 0, axis=1).sum(axis=1) + 2, ORDER)
+    keys, before = _grams(codes, at), _contexts(codes, at)
     valid = [np.flatnonzero(room > k) for k in range(ORDER)]
     found = [np.unique(keys[k][valid[k]], return_index=True, return_inverse=True) for k in range(ORDER)]
     place = [valid[k][found[k][1]] for k in range(ORDER)]
@@ -144,22 +168,51 @@ def fit_language_models(texts: pa.Array, languages: np.ndarray) -> LanguageModel
         p = own + rest[context] * (p[shorter[k]] if k else p)
         grams.append((found[k][0], np.log(p).astype(np.float32)))
         contexts.append((known, np.log(np.maximum(rest, 1e-9)).astype(np.float32)))
-    models = LanguageModels([str(x) for x in names], grams, contexts, np.full(len(names), np.inf))
-    if not counted.all():
-        loss, letters = models.losses(*text_buffers(pc.utf8_lower(texts.filter(pa.array(~counted)))))
-        own, rows = label[~counted], letters >= 20
-        for i in np.unique(own[rows]):
-            models.worst[i] = np.quantile(loss[rows & (own == i), i], 1 - REJECTED_PER_MILLE / 1000) * 1.1
-    return models
+    return LanguageModels(names, grams, contexts, np.full(len(names), np.inf))
+
+
+def _worst_losses(tested: DataFrame, models: LanguageModels) -> dict[str, float]:
+    """For each language the loss that nearly all of its own texts stay below."""
+    def own_loss(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(pc.utf8_lower(batch.column("text")))
+            own = pc.index_in(batch.column("lang"), pa.array(models.languages)).fill_null(0).to_numpy(zero_copy_only=False)
+            for first, stop in blocks(offsets):
+                part = offsets[first:stop + 1]
+                loss, letters = models.losses(data[part[0]:part[-1]], part - part[0])
+                rows = np.flatnonzero(letters >= 20)
+                yield pa.RecordBatch.from_arrays([batch.column("lang")[first:stop].take(pa.array(rows)), pa.array(
+                    loss[rows, own[first:stop][rows]].astype(float))], ["lang", "loss"])
+    # Rounded losses have few values, so that their exact quantile needs little memory.
+    limit = F.percentile(F.round("loss", 3), 1 - REJECTED_PER_MILLE / 1000)
+    return {r.lang: r.limit * 1.1 for r in tested.mapInArrow(own_loss, "lang string, loss double").groupBy("lang").agg(limit.alias("limit")).collect()}
 
 
 def train_language_models(labelled: DataFrame) -> LanguageModels | None:
-    """Fit on a sample of rows (doc_id, text, lang), at most about ``TRAIN_ROWS`` of a language; None without any letter."""
-    rows = labelled.select("doc_id", "text", "lang").filter("lang is not null and text rlike '\\\\p{L}'")
-    sample = hashed_sample(rows, "doc_id", "lang", TRAIN_ROWS).limit(ALL_ROWS).select("text", "lang").toArrow()
-    if not len(sample):
+    """Fit on all rows (text, lang); None without any letter."""
+    rows = labelled.filter("lang is not null and text is not null").select(
+        F.col("lang").cast("string").alias("lang"), "text", (F.pmod(F.xxhash64("text"), F.lit(TESTED)) == 0).alias("tested"))
+    counts = rows.mapInArrow(_count_grams, "gram string, lang string, tested boolean, n long").groupBy("gram", "lang").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("tested"), 0).otherwise(F.col("n"))).alias("others")).toArrow()
+    if not len(counts):
         return None
-    return fit_language_models(sample.column("text").cast(pa.string()).combine_chunks(), np.array(sample.column("lang").to_pylist()))
+    gram, lang = (counts.column(c).combine_chunks().dictionary_encode() for c in ("gram", "lang"))
+    letters = np.frombuffer("".join(gram.dictionary.to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
+    letters = np.where(letters == ord(" "), 0, letters)
+    names = sorted(lang.dictionary.to_pylist())
+    column = np.array([names.index(x) for x in lang.dictionary.to_pylist()])[lang.indices.to_numpy()]
+
+    def fitted(count: str) -> LanguageModels:
+        uses = np.zeros((len(letters), len(names)))
+        uses[gram.indices.to_numpy(), column] = counts.column(count).to_numpy()
+        used = uses.any(axis=1)
+        return fit_language_models(names, letters[used], uses[used])
+
+    taught = np.bincount(column, counts.column("others").to_numpy(), len(names)) > 0
+    worst = _worst_losses(rows.filter("tested"), fitted("others")) if taught.any() else {}
+    models = fitted("n")
+    models.worst[:] = [worst.get(name, np.inf) if known else np.inf for name, known in zip(names, taught)]
+    return models
 
 
 def identify_language(docs: DataFrame, models: LanguageModels | None) -> DataFrame:

@@ -161,6 +161,16 @@ def test_languages_are_told_apart(spark):
     assert language.train_language_models(data.limit(0)) is None
 
 
+def test_every_language_is_learned_from_all_of_its_texts(spark):
+    # Made-up languages, stored one after the other; each has a word of its own that a single text holds.
+    rows = [(i, f"{chr(97 + i // 500) * 3} mip kor" + (f" q{chr(97 + i // 500)}x" if i % 500 == 77 else ""), f"l{i // 500}") for i in range(5000)]
+    rows += [(5000 + i, f"zul {'tsa' if i == 1234 else 'ebi'}", "many") for i in range(3000)]
+    models = language.train_language_models(frame(spark, rows, "doc_id long, text string, lang string").repartition(3, "lang"))
+    asked = [(i, f"q{chr(97 + i)}x", f"l{i}") for i in range(10)] + [(10, "tsa", "many")]
+    found = language.identify_language(frame(spark, asked, "doc_id long, text string, lang string"), models).collect()
+    assert [r.language for r in found] == [r.lang for r in found]
+
+
 def test_toxic_documents_and_their_sentences_are_found(spark):
     rows = [(i, f"{' '.join(words(i, 20))}. {' '.join(words(i + 999, 9))}{' gnarf' if i % 4 == 0 else ''}. {' '.join(words(i + 500, 5))}", int(i % 4 == 0))
             for i in range(600)]
