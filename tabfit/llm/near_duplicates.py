@@ -3,8 +3,9 @@
 A text is the set of its 5-word shingles. Each of several independent trees
 sends a set down a path on which the tree's node picks one of the set's minwise
 tokens: sets of Jaccard similarity s stay together with probability s at each
-step. A node is branched until it is small; then its sets are compared with
-one another. What looks alike there by minwise tokens forms loose groups, and
+step. A node is branched until it is small, or a few times at most, since each
+step parts some sets that are alike; then all its sets are compared with one
+another, block by block where they are many. What looks alike there by minwise tokens forms loose groups, and
 within each loose group every pair is decided on the full sets.
 """
 
@@ -31,6 +32,8 @@ LOOSE_SHARE = 0.60
 TREES, DEPTH = 14, 4
 #: Sets in a node that are compared with one another; larger nodes branch.
 NODE_SETS = 400
+#: Sets of a block of a node that stays larger; each two blocks are compared in a task of their own.
+BLOCK_SETS = 1024
 #: Bytes of text of a loose group that one task compares; larger groups are compared block by block.
 GROUP_BYTES = 4 << 20
 
@@ -105,27 +108,49 @@ def _by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def _loose_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each node; return a star for each group that looks alike.
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a == b).sum(axis=1) >= LOOSE_SHARE * TOKENS
 
-    In a node that never became small, each set meets the next NODE_SETS and the node's first."""
-    for table in _by_group(batches, "node"):
-        node = table.column("node").to_numpy()
-        tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint8).reshape(-1, TOKENS)
-        n, found = len(node), [(np.empty(0, np.int64), np.empty(0, np.int64))]
 
-        def meet(a: np.ndarray, b: np.ndarray) -> None:
-            for i in range(0, len(a), 4096):
-                x, y = a[i:i + 4096], b[i:i + 4096]
-                alike = (tokens[x] == tokens[y]).sum(axis=1) >= LOOSE_SHARE * TOKENS
-                found.append((x[alike], y[alike]))
+def _loose_labels(tokens: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The groups that look alike among one block's sets, or between two blocks. Sets already joined aren't compared again."""
+    label = np.arange(len(tokens))
+    across = sides.min() != sides.max()
+    left, right = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
+
+    def meet(i: int, others: np.ndarray) -> None:
+        alike = others[_alike(tokens[others], tokens[i])]
+        if len(alike):
+            joined = np.unique(np.append(label[alike], label[i]))
+            label[np.isin(label, joined)] = joined[0]
 
-        for step in range(1, min(n, NODE_SETS)):
-            a = np.flatnonzero(node[step:] == node[:-step])
+    meet(right[0], left)
+    for i in left.tolist():
+        others = right if across else right[i + 1:]
+        meet(i, others[label[others] != label[i]])
+    return label
+
+
+def _loose_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all sets of each node, or pair of its blocks; return a star for each group that looks alike."""
+    for table in _by_group(batches, "task"):
+        task, sides = table.column("task").to_numpy(), table.column("side").to_numpy()
+        tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint8).reshape(-1, TOKENS)
+        n, found = len(task), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        starts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1])))
+        sizes = np.diff(np.append(starts, n))
+        small = np.repeat(sizes <= NODE_SETS, sizes)
+        for step in range(1, min(n, NODE_SETS)):  # small nodes are compared together
+            a = np.flatnonzero((task[step:] == task[:-step]) & small[step:])
             if not len(a):
                 break
-            meet(a, a + step)
-        meet(np.arange(n), np.searchsorted(node, node))
+            for i in range(0, len(a), 4096):
+                x = a[i:i + 4096]
+                x = x[_alike(tokens[x], tokens[x + step])]
+                found.append((x, x + step))
+        for i in np.flatnonzero(sizes > NODE_SETS):
+            rows = slice(starts[i], starts[i] + sizes[i])
+            found.append((np.arange(rows.start, rows.stop), _loose_labels(tokens[rows], sides[rows]) + rows.start))
         label = local_labels(n, *map(np.concatenate, zip(*found)))
         rec = table.column("rec").to_numpy()
         hung = np.flatnonzero(label != np.arange(n))
@@ -172,7 +197,7 @@ def _exact_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
-    """The nodes in which each set meets others: rows (node, rec). A node of more than NODE_SETS branches while it can."""
+    """The nodes in which each set meets others: rows (node, rec, n), n the node's sets. A node of more than NODE_SETS branches while it can."""
     at = sets.select("rec", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths").select(
         "rec", F.slice("paths", F.col("tree") * DEPTH + 1, DEPTH).alias("path"))
     out = None
@@ -181,21 +206,26 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         counts = here.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
         here = checkpointed(here.join(counts, "node"))
         last = depth == DEPTH - 1
-        met = (here if last else here.filter(F.col("n") <= NODE_SETS)).select("node", "rec")
+        met = (here if last else here.filter(F.col("n") <= NODE_SETS)).select("node", "rec", "n")
         out = met if out is None else out.union(met)
         at = here.filter(F.col("n") > NODE_SETS).select("rec", "path")
         if last or at.isEmpty():
             return out
 
 
+def _paired(rows: DataFrame, group: str, *columns: str) -> DataFrame:
+    """Rows (task, side, *columns): a group whole, or each pair of its blocks where the column ``parts`` says that it has several."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("rec"), F.col("parts")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
+        F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
+    return rows.select(group, *columns, "part", F.explode(pairs).alias("p")).select(
+        F.xxhash64(group, "p.low", "p.high").alias("task"), (F.col("part") != F.col("p.low")).cast("int").alias("side"), *columns)
+
+
 def _blocks(groups: DataFrame) -> DataFrame:
     """Rows (task, side, rec, text): a loose group whole, or each pair of its blocks where it is large."""
     size = groups.groupBy("loose").agg(F.ceil(F.sum(F.octet_length("text") + 64) / GROUP_BYTES).cast("int").alias("parts"))
-    rows = groups.join(size, "loose").withColumn("part", F.pmod(F.xxhash64("rec"), F.col("parts")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    return rows.select("loose", "rec", "text", "part", F.explode(pairs).alias("p")).select(
-        F.xxhash64("loose", "p.low", "p.high").alias("task"), (F.col("part") != F.col("p.low")).cast("int").alias("side"), "rec", "text")
+    return _paired(groups.join(size, "loose"), "loose", "rec", "text")
 
 
 def _linked(docs: DataFrame) -> DataFrame:
@@ -208,8 +238,9 @@ def _linked(docs: DataFrame) -> DataFrame:
             .select("set_key", "one", "tokens", "paths", F.monotonically_increasing_id().alias("rec")))
     sets = checkpointed(sets)
 
-    met = _small_nodes(sets).join(sets.select("rec", "tokens"), "rec")
-    met = met.repartition("node").sortWithinPartitions("node", "rec")
+    nodes = _small_nodes(sets).withColumn("parts", F.ceil(F.col("n") / BLOCK_SETS).cast("int"))
+    met = _paired(nodes, "node", "rec").join(sets.select("rec", "tokens"), "rec")
+    met = met.repartition("task").sortWithinPartitions("task", "rec")
     loose = connected_components(met.mapInArrow(_loose_edges, "a long, b long"))
     groups = (loose.select(F.col("id").alias("rec"), F.col("component").alias("loose"))
               .join(sets.select("rec", "one.doc_id", "one.text_hash"), "rec"))
@@ -241,7 +272,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     Equal sets are collapsed first, so that copies cost one row from then on.
     The number of text comparisons grows with the square of the distinct texts
-    of one loose group, in tasks of at most two blocks of ``GROUP_BYTES``.
+    of one loose group, in tasks of at most two blocks of ``GROUP_BYTES``. So
+    does that of minwise tokens with a node that branching leaves large, in
+    tasks of two blocks of about ``BLOCK_SETS``.
     """
     own = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id"))
     return (_linked(_with_hash(docs.select("doc_id", "text"))).select("doc_id", "n_shingles", own.alias("component_id"))

@@ -8,6 +8,8 @@ import re
 import string
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -67,6 +69,27 @@ def test_a_group_of_near_copies_larger_than_a_node_and_a_block_stays_whole(spark
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == components_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_sets_far_apart_in_a_large_node_meet(blocks):
+    n, draw = 1600, np.random.default_rng(1)
+    tokens = draw.integers(0, 256, (n // 2, near_duplicates.TOKENS), np.uint8)
+    tokens = np.concatenate((tokens, tokens[::-1]))
+    node = np.zeros(n, np.int64)
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in (node, node, np.arange(n) * blocks // n, np.arange(n), [t.tobytes() for t in tokens])],
+                                       ["node", "task", "side", "rec", "tokens"])
+    pairs = {frozenset(x.values()) for edges in near_duplicates._loose_edges(iter([batch])) for x in edges.to_pylist()}
+    assert pairs == {frozenset((i, n - 1 - i)) for i in range(n // 2)}
+
+
+def test_a_large_node_in_several_blocks_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", 5)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+    base = words(6, 120, 10**6)
+    rows = [(i, " ".join([*base[:3 * i], f"new{i}", *base[3 * i + 1:]])) for i in range(40)]
+    got = near_duplicates.near_duplicate_components(frame(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == components_by_brute_force(rows)
+
+
 def test_one_document_of_each_group_stays(spark, odd_rows):
     docs = frame(spark, odd_rows).withColumn("text_hash_", F.lit(1))
     kept = sorted((str(r.doc_id), r.text_hash_) for r in near_duplicates.without_near_duplicates(docs).collect())
