@@ -39,6 +39,8 @@ AROUND_WORDS = re.compile(
     r"nav|navbar|navigation|newsletter|notices?|popup|promo|recommended|related|replies|respond|search|share|sidebar|signup|social|sponsored?|"
     r"subscribe|toolbar|widget)(?:$|[\W_\d])")
 MAIN = {"article", "main"}
+#: Elements whose class, id or role tells of the page's layout or of what they hold besides main text, not that they hold none.
+WHOLE = MAIN | {"html", "body"}
 #: What may stay open when another of its kind begins.
 ONE_OPEN = {"li": {"ul", "ol", "menu"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table", "tbody", "thead", "tfoot"}, "dt": {"dl"},
             "dd": {"dl"}, "option": {"select"}}
@@ -58,7 +60,7 @@ class Element:
 
     @property
     def around(self) -> bool:
-        return self.name in AROUND or bool(self.marks and AROUND_WORDS.search(self.marks))
+        return self.name in AROUND or bool(self.marks and self.name not in WHOLE and AROUND_WORDS.search(self.marks))
 
     def elements(self) -> list[Element]:
         return [p for p in self.parts if not isinstance(p, str)]

@@ -266,6 +266,13 @@ def test_main_text_of_pages(spark):
     assert (got[20], got[21], got[23]) == ("", "", "plain text")
 
 
+def test_classes_of_the_whole_page_or_article_leave_its_text():
+    page = ("<html class='has-header'><body class='no-sidebar'><div class='sidebar'>Aside</div><main id='main-nav'>"
+            "<article class='post comments-open'><p>Body text</p><div class='comments'>Nice</div></article></main></body></html>")
+    wrapper = extraction._written(extraction.infer_wrapper([page, page.replace("Body", "Other")]))
+    assert extraction.main_text(page, wrapper) == extraction.main_text(page, None) == "Body text"
+
+
 def test_folds_follow_the_checksum_of_the_key(spark):
     from tabfit.llm.samples import fold
     got = frame(spark, [(i, "") for i in range(50)]).select("doc_id", fold("doc_id", 5).alias("fold")).collect()
