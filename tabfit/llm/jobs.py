@@ -16,6 +16,7 @@ from tabfit.llm.samples import fold, hashed_sample
 from tabfit.llm.sharding import kd_shards
 from tabfit.llm.toxicity import TRAIN_ROWS, SentenceModel, score_toxicity, train_sentence_model
 from tabfit.llm.url_filter import Rule, judge_urls
+from tabfit.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from tabfit.sources.tables import read_table
 
 #: Whole domains and sections of sites that are always taken, or never.
@@ -117,3 +118,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the principal axes of all, each axis with unit variance: one row for each embedding and axis."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    fit = fit_whitening(vectors)
+    error = 0.0 if fit is None else identity_error(vectors, fit)
+    rows = whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(x)) for x in ([] if fit is None else fit.explained)]).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(0 if fit is None else fit.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
