@@ -77,7 +77,7 @@ class PhraseIndex:
             order = np.argsort(pair, kind="stable")
             rank[order] = np.cumsum(np.concatenate(([0], np.diff(pair[order]) != 0)))
             span += step
-        self.order = order
+        self.text, self.order = text, order
         #: Where each symbol's rows begin.
         self.first = np.concatenate(([0], np.cumsum(np.bincount(text))))
         self.starts = np.flatnonzero(np.concatenate(([True], np.diff(rank[order]) != 0)))

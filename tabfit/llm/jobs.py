@@ -12,6 +12,7 @@ from tabfit.llm.fingerprints import compare_with_following, fingerprint_hashes,
 from tabfit.llm.language import identify_language, train_language_models
 from tabfit.llm.near_duplicates import near_duplicate_components
 from tabfit.llm.personal_data import KINDS, find_personal_data
+from tabfit.llm.repeated_passages import without_repeated_passages
 from tabfit.llm.samples import fold, hashed_sample
 from tabfit.llm.sharding import kd_shards
 from tabfit.llm.toxicity import TRAIN_ROWS, SentenceModel, score_toxicity, train_sentence_model
@@ -129,3 +130,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = F.array(*[F.lit(float(x)) for x in ([] if fit is None else fit.explained)]).cast("array<double>")
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(0 if fit is None else fit.n).cast("long").alias("n"), "deviation",
                        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in a passage that came earlier, and a digest of the others."""
+    kept = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
