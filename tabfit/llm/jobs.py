@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
+from tabfit.llm.collocations import top_phrases
 from tabfit.llm.decontamination import contamination_report
 from tabfit.llm.extraction import extract_main_text
 from tabfit.llm.fingerprints import compare_with_following, fingerprint_hashes, likeness
@@ -136,3 +137,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document stand in a passage that came earlier, and a digest of the others."""
     kept = without_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return top_phrases(read_table(spark, data_dir, "documents").select("text", "lang"))
