@@ -74,30 +74,35 @@ class LinearFit:
     """A fitted linear model: ``label ~ intercept + sum(coefficient * feature)``."""
 
     features: list[str]
-    intercept: float
+    intercept: float | None
     coefficients: list[float]
     n: int
     r2: float | None
-    full_rank: bool = True
     terms: list[str] = field(default_factory=list)
 
     def prediction(self, columns: list[str] | None = None) -> Column:
         """The model as a column expression (NULL when any input is NULL)."""
         cols = columns or self.features
+        if self.intercept is None:
+            return F.lit(None).cast("double")
         expr = F.lit(float(self.intercept))
         for name, w in zip(cols, self.coefficients):
             expr = expr + F.lit(float(w)) * F.col(name).cast("double")
         return expr
 
 
-def solve_statistics(stats: dict, k: int, min_rows: int = 1, rank_tol: float = 1e-10):
+def solve_statistics(stats: dict, k: int, min_rows: int = 1, full_rank: bool = False, rank_tol: float = 1e-10):
     """Solve the centred normal equations of one group.
 
-    Returns ``(intercept, coefficients, r2)`` or ``None`` when the group has
-    fewer than ``min_rows`` rows or its design is not of full rank.
+    Returns ``(intercept, coefficients, r2)``. Where columns are constant or
+    depend on one another, or rows are fewer than columns, the shortest of the
+    coefficient vectors that fit best is taken, each column measured in its own
+    deviations: its predictions and R² are those of the design without the
+    superfluous columns. Returns ``None`` when the group has fewer than
+    ``min_rows`` rows (and without any) or, with ``full_rank``, for such designs.
     """
     n = int(stats["n"]) if stats["n"] is not None else 0
-    if n < max(min_rows, k + 1):
+    if n < max(min_rows, k + 1 if full_rank else 1):
         return None
 
     def num(v):
@@ -112,29 +117,34 @@ def solve_statistics(stats: dict, k: int, min_rows: int = 1, rank_tol: float = 1
             cxx[i, j] = cxx[j, i] = float(v)
     cxy = np.array([float(n * num(stats[f"q_{i}"]) - s[i] * sy) for i in range(k)])
     cyy = float(n * num(stats["r_y"]) - sy * sy)
-    diag = np.diag(cxx)
-    if np.any(diag <= 0):
+    varies = np.diag(cxx) > 1e-14 * n * np.array([float(stats[f"p_{i}_{i}"]) for i in range(k)])  # not just by rounding
+    scale = np.where(varies, 1.0 / np.sqrt(np.where(varies, np.diag(cxx), 1.0)), 0.0)
+    values, axes = np.linalg.eigh(cxx * scale[:, None] * scale[None, :])
+    free = values > rank_tol
+    if free.all():
+        w = np.linalg.solve(cxx, cxy)
+    elif full_rank:
         return None
-    scale = 1.0 / np.sqrt(diag)
-    corr = cxx * scale[:, None] * scale[None, :]
-    if np.linalg.eigvalsh(corr).min() <= rank_tol:
-        return None
-    w = np.linalg.solve(cxx, cxy)
+    else:
+        w = scale * (axes[:, free] @ ((axes[:, free].T @ (scale * cxy)) / values[free]))
     intercept = (sy - float(np.dot(w, s))) / n
     r2 = float(np.dot(w, cxy) / cyy) if cyy > 0 else None
     return intercept, [float(v) for v in w], r2
 
 
 def linear_fit_table(df: DataFrame, label: str, features: list[str], by: list[str] | None = None,
-                     min_rows: int = 1, term_names: list[str] | None = None) -> DataFrame:
+                     min_rows: int = 1, term_names: list[str] | None = None, full_rank: bool | None = None) -> DataFrame:
     """Least-squares fit of ``label`` on ``features`` per group of ``by``.
 
     One row per (group, term), terms 'intercept' then the feature names (or
     ``term_names``), with the coefficient, the group's training rows n and its
     training R² (NULL when the label is constant). Groups with fewer than
-    ``min_rows`` rows or a rank-deficient design are left out.
+    ``min_rows`` rows are left out, with ``full_rank`` also those whose
+    coefficients aren't unique; that is the default for several groups, as
+    their coefficients are there to be compared.
     """
     by = list(by or [])
+    full_rank = bool(by) if full_rank is None else full_rank
     k = len(features)
     terms = ["intercept", *(term_names or features)]
     stats = sufficient_statistics(df, label, features, by)
@@ -145,7 +155,7 @@ def linear_fit_table(df: DataFrame, label: str, features: list[str], by: list[st
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                solved = solve_statistics(rec, k, min_rows)
+                solved = solve_statistics(rec, k, min_rows, full_rank)
                 if solved is None:
                     continue
                 intercept, coefs, r2 = solved
@@ -158,12 +168,15 @@ def linear_fit_table(df: DataFrame, label: str, features: list[str], by: list[st
 
 
 def fit_linear(df: DataFrame, label: str, features: list[str]) -> LinearFit:
-    """Fit one model over all training rows; only the 1-row statistics reach the driver."""
+    """Fit one model over all training rows; only the 1-row statistics reach the driver.
+
+    Without training rows the model has no intercept and predicts NULL.
+    """
     row = sufficient_statistics(df, label, features).first()
     stats = row.asDict()
     solved = solve_statistics(stats, len(features))
     if solved is None:
-        raise ValueError("the design has too few rows or is not of full rank")
+        return LinearFit(features=list(features), intercept=None, coefficients=[], n=0, r2=None, terms=["intercept", *features])
     intercept, coefs, r2 = solved
     return LinearFit(features=list(features), intercept=intercept, coefficients=coefs,
                      n=int(stats["n"]), r2=r2, terms=["intercept", *features])

@@ -4,13 +4,19 @@ score-only logistic model and its evaluation, the full pipeline
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import round_half_up, strip_outer_space
 from tabfit.operators import classification, evaluation, features
 from tabfit.operators.profile import describe_columns
+from tabfit.session import table_root
 from tabfit.sources.tables import read_table
 
 SCORES = ["intelligence", "strength", "speed", "durability", "power", "combat"]
@@ -101,28 +107,30 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- The score-only model ----------------------------------------------------------------------
 
-def score_model(spark: SparkSession, data_dir: str) -> classification.LogisticFit:
+def score_model(spark: SparkSession, data_dir: str, errors: bool = False) -> classification.LogisticFit:
     """Logistic regression of validation on the six scores over the training side."""
     train = features.side(_split(spark, data_dir), "train")
-    return classification.fit_logistic(train, "validation", SCORES)
+    return classification.fit_logistic(train, "validation", SCORES, errors=errors)
 
 
 def logistic_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the score-only model, one row per term."""
+    """Coefficients of the score-only model, one row per term; none without training rows."""
     model = score_model(spark, data_dir)
     rows = [("intercept", model.intercept, model.n)] + [
-        (c, w, model.n) for c, w in zip(model.columns, model.coefficients)]
+        (c, w, model.n) for c, w in zip(model.columns, model.coefficients)] if model.n else []
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
 
 
 def logistic_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score-only model with the uncertainty of each coefficient: standard
-    error, z value and two-sided p-value, from the information matrix."""
-    model = score_model(spark, data_dir)
+    error, z value and two-sided p-value, from the information matrix. A
+    singular design has NULL for them."""
+    model = score_model(spark, data_dir, errors=True)
     terms = ["intercept", *model.columns]
-    values = [model.intercept, *model.coefficients]
+    values = [model.intercept, *model.coefficients] if model.n else []
+    unknown = [None] * len(terms)
     rows = [(t, float(v), se, z, p, model.n)
-            for t, v, se, z, p in zip(terms, values, model.std_errors, model.z_values, model.p_values)]
+            for t, v, se, z, p in zip(terms, values, model.std_errors or unknown, model.z_values or unknown, model.p_values or unknown)]
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, z double, "
                                        "p_value double, n bigint")
 
@@ -199,20 +207,123 @@ def alignment_prediction_listing(spark: SparkSession, data_dir: str) -> DataFram
 
 def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted pipeline as a table: the learnt vocabulary with its indices,
-    then every coefficient (intercept, one per indicator, one per number)."""
+    every coefficient (intercept, one per indicator, one per number), the
+    alignments that all training rows give one label ('certain'), and whether
+    the fit has converged (1) or not (0)."""
     rows = complete_labelled_rows(_split(spark, data_dir))
     model = fit_alignment_pipeline(features.side(rows, "train"))
     if model is None:
         return spark.createDataFrame([], "component string, term string, value double")
-    indexer, glm = model.stages[0], model.stages[-1]
+    indexer, (glm, certain) = model.stages[0], classification.classifier_terms(model)
     labels = list(indexer.labels)
     out = [("vocabulary", v, float(i)) for i, v in enumerate(labels)]
     out.append(("coefficient", "intercept", float(glm.intercept)))
     terms = [f"alignment={v}" for v in labels[:-1]] + MODEL_NUMBERS
-    out += [("coefficient", t, float(w)) for t, w in zip(terms, glm.coefficients.toArray())]
+    out += [("coefficient", t, float(w)) for i, (t, w) in enumerate(zip(terms, glm.coefficients.toArray()))
+            if i >= len(labels) - 1 or i not in certain]
+    out += [("certain", f"alignment={labels[i]}", side) for i, side in sorted(certain.items())]
+    out.append(("fit", "converged", float(glm.summary.numIterations < glm.getMaxIter() or len(certain) == len(labels))))
     return spark.createDataFrame(out, "component string, term string, value double")
 
 
+# --- Characters of unknown alignment --------------------------------------------------------
+
+def has_known_alignment() -> Column:
+    """Neither null nor, without outer white space, the placeholder '-'."""
+    return F.coalesce(strip_outer_space("alignment") != "-", F.lit(False))
+
+
+def fit_goodness(labelled: DataFrame) -> PipelineModel | None:
+    """Logistic regression of validation on the six scores, over rows of known alignment; None without any.
+
+    Rows of unknown alignment carry the label 0 without being bad, so they teach nothing.
+    """
+    rows = labelled.where(has_known_alignment() & F.col("validation").isin(0, 1) & features.non_null(*SCORES))
+    rows = rows.select(F.col("validation").cast("double").alias("label"), *SCORES)
+    if rows.isEmpty():
+        return None
+    steps = [features.assembler(SCORES).setHandleInvalid("keep"), classification.logistic_estimator()]
+    return classification.fit_pipeline(Pipeline(stages=steps), rows)
+
+
+def with_goodness(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``p_good`` and ``predicted`` (good or bad); both null where a score is, or without a model."""
+    if model is None:
+        return rows.withColumns({"p_good": F.lit(None).cast("double"), "predicted": F.lit(None).cast("string")})
+    scored = model.transform(rows).withColumn("p_good", F.when(features.non_null(*SCORES), F.col("p1")))
+    predicted = F.when(F.col("p_good") > 0.5, "good").when(F.col("p_good").isNotNull(), "bad")
+    return scored.withColumn("predicted", predicted).select(*rows.columns, "p_good", "predicted")
+
+
+def unknown_alignment_prediction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Whether characters of unknown alignment are good or bad, by a model that labelled characters taught.
+
+    The model is saved at ``path`` (a new folder if None), and the one read back from there answers.
+    """
+    path = path or f"{table_root(spark)}/tabfit/goodness/{uuid.uuid4().hex}"
+    model = fit_goodness(_labelled(spark, data_dir))
+    if model is not None:
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    unknown = read_table(spark, data_dir, "char_stats").where(~has_known_alignment())
+    return with_goodness(unknown.select("name", "alignment", *SCORES), model)
+
+
+# --- Cross-validation ---------------------------------------------------------------------------
+
+#: Log-odds are compared to so many decimals, and cut off where a probability is as good as certain.
+ODDS_DECIMALS, ODDS_LIMIT = 3, 40
+
+
+def ranking_quality(scored: DataFrame, by: list[str], label: str = "label", probability: str = "p1") -> DataFrame:
+    """AUC by group: the chance that a row labelled 1 has a higher probability than one labelled 0, ties counting half.
+
+    Rows are counted by rounded log-odds first, so a group is at most 80,001
+    rows when its ranks are added up, however many rows it had. Null if a label
+    is missing.
+    """
+    p = F.col(probability)
+    odds = F.when(p >= 1, ODDS_LIMIT).when(p <= 0, -ODDS_LIMIT).otherwise(F.ln(p) - F.ln(1 - p))
+    odds = F.round(F.greatest(F.lit(-ODDS_LIMIT), F.least(F.lit(ODDS_LIMIT), odds)), ODDS_DECIMALS)
+    counts = scored.groupBy(*by, odds.alias("odds")).agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+    below = F.coalesce(F.sum("zeros").over(Window.partitionBy(*by).orderBy("odds").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    won = counts.withColumn("won", F.col("ones").cast("double") * (below + F.col("zeros") / 2))
+    pairs = F.sum("ones").cast("double") * F.sum("zeros")
+    return won.groupBy(*by).agg(F.try_divide(F.sum("won"), pairs).alias("auc"))
+
+
+def alignment_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """How well unseen characters are classified with their alignment, scores and total ('full'), and by their scores alone.
+
+    Rows of one name share a fold. Each fold is scored by models of the other
+    folds; rows whose alignment none of those holds are left out for both.
+    """
+    rows = complete_labelled_rows(_split(spark, data_dir).where(F.col("validation").isin(0, 1)))
+    rows = rows.withColumn("fold", F.col("bucket") % folds).select("label", "alignment", *MODEL_NUMBERS, "fold")
+    spread = rows.groupBy("alignment").agg((F.min("fold") < F.max("fold")).alias("elsewhere"))
+    rows = rows.join(spread, "alignment").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    try:
+        for fold in sorted(r.fold for r in rows.where("elsewhere").select("fold").distinct().collect()):
+            train, test = rows.where(F.col("fold") != fold), rows.where((F.col("fold") == fold) & F.col("elsewhere"))
+            by_score = classification.fit_logistic(train, "label", SCORES)
+            parts.append(score_alignment_pipeline(fit_alignment_pipeline(train), test).select(F.lit("full").alias("model"), "fold", "label", "p1"))
+            parts.append(test.select(F.lit("scores").alias("model"), "fold", "label", by_score.p1().alias("p1")))
+        if not parts:
+            return spark.createDataFrame([], CROSS_VALIDATION)
+        scored = reduce(DataFrame.union, parts)
+        hit = (F.col("label") == 1) == (F.col("p1") > 0.5)
+        ones = F.avg("label")
+        shares = scored.groupBy("model", "fold").agg(F.count("*").alias("test_rows"), F.avg(hit.cast("double")).alias("accuracy"), F.greatest(ones, 1 - ones).alias("baseline"))
+        out = shares.join(ranking_quality(scored, ["model", "fold"]), ["model", "fold"]).select("model", F.col("fold").cast("int").alias("fold"), "test_rows", "accuracy", "baseline", "auc")
+        return spark.createDataFrame(out.collect(), CROSS_VALIDATION)  # two rows a fold
+    finally:
+        rows.unpersist()
+
+
+CROSS_VALIDATION = "model string, fold int, test_rows bigint, accuracy double, baseline double, auc double"
+
+
 def classifier_unseen_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alignment values present among test rows but absent from training rows."""
     split = _split(spark, data_dir)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import round_half_up
@@ -92,11 +92,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 #: The current table is kept in so many parts by a hash of the ID, so that an upsert rewrites only those it changes.
 TABLE_PARTS = 16
+STORED_INFO = ", ".join([*(f"{c} {INFO_TYPES.get(c, 'string')}" for c in uploads.INFO_COLUMNS),
+                         "uploaded_at timestamp, file_name string, line_no int, part int, version int"])
 
 
 def stored_info(spark: SparkSession, path: str) -> DataFrame:
     """The current character table at ``path``: the newest version of each of its parts."""
-    table = spark.read.parquet(path)
+    # Without any ID no file tells the schema, so it is named.
+    table = spark.read.schema(STORED_INFO).parquet(path)
     newest = table.groupBy("part").agg(F.max("version").alias("version"))
     return table.join(F.broadcast(newest), ["part", "version"])  # a row for each part
 
@@ -138,6 +141,63 @@ def info_upload_upsert(spark: SparkSession, data_dir: str, path: str | None = No
     return upsert_info(spark, path, _lines(spark, data_dir), first=True).select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at")
 
 
+def info_versions(updates: DataFrame) -> DataFrame:
+    """Every version of each ID's values, with the period in which it was current.
+
+    ``updates`` are the rows of ``info_updates``. At each upload time an ID has
+    the state that its line with the greatest (file_name, line_no) gives. States
+    in a row that agree in all values are one version. Rows without an ID are
+    left out. States are found by a map-side combined maximum first, so what
+    meets in one task for an ID is at most one state per upload time.
+    """
+    values = uploads.INFO_COLUMNS[1:]
+    states = updates.where(F.col("ID").isNotNull()).groupBy("ID", "uploaded_at").agg(
+        F.max(F.struct("file_name", "line_no", *values)).alias("line"))
+    state = F.struct(*[F.col(f"line.{c}") for c in values])
+    by_time = Window.partitionBy("ID").orderBy("uploaded_at")
+    before = F.lag(state).over(by_time)
+    begun = states.withColumn("is_new", ~state.eqNullSafe(before) | (F.row_number().over(by_time) == 1)).where("is_new")
+    return begun.select("ID", F.row_number().over(by_time).alias("version"), *[F.col(f"line.{c}") for c in values],
+                        F.col("uploaded_at").alias("valid_from"), F.lead("uploaded_at").over(by_time).alias("valid_to"))
+
+
+def info_upload_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The full history of every character from the info uploads, written as a table at ``path`` (a new folder if None) and read back."""
+    path = path or f"{table_root(spark)}/tabfit/info_history/{uuid.uuid4().hex}"
+    return write_table(info_versions(info_updates(_lines(spark, data_dir))), path)
+
+
+STATS_VALUES = ["Alignment", *STAT_SCORES, "Total"]
+
+
+def changed_stats_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Uploaded stats rows that no row of the cleaned ``table`` with the same name equals, and in what they differ.
+
+    ``table`` is reduced to its distinct versions of each name, and those to one
+    row per name: how often each value occurs in it, not in which rows. A row is
+    compared with the versions by one join on name and all values, nulls equal.
+    """
+    names = [c.lower() for c in STATS_VALUES]
+    versions = table.where("name is not null").select("name", *names).distinct()
+    known = versions.groupBy("name").agg(F.count("*").alias("table_versions"), F.first(F.struct(*names)).alias("only"),
+                                         *[F.collect_set(F.struct(n)).alias(f"known_{n}") for n in names])
+    same = [rows["Name"] == versions["name"], *[rows[c].eqNullSafe(versions[n]) for c, n in zip(STATS_VALUES, names)]]
+    differing = rows.join(versions, same, "left_anti").join(known.withColumnRenamed("name", "known_name"), F.col("Name") == F.col("known_name"))
+
+    def is_new(column: str, name: str) -> Column:
+        return ~F.exists(f"known_{name}", lambda v: v[name].eqNullSafe(F.col(column)))
+    changed = F.array_compact(F.array(*[F.when(is_new(c, n), F.lit(n)) for c, n in zip(STATS_VALUES, names)]))
+    return differing.select("file_name", "line_no", "Name", *STATS_VALUES, "table_versions", changed.alias("changed"),
+                            F.when(F.col("table_versions") == 1, F.col("only")).alias("table_row"))
+
+
+def stats_upload_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the uploaded stats files that differ from the stats table's rows of the same name."""
+    types = {c: "int" for c in [*STAT_SCORES, "Total"]}
+    rows = uploads.scan_by_header(_lines(spark, data_dir), "stats", types=types)
+    return changed_stats_rows(rows, read_table(spark, data_dir, "char_stats"))
+
+
 # Columns of char_info in the order of the info files' columns.
 TABLE_COLUMNS = ["id", "name", "alignment", "gender", "eye_color", "race", "hair_color", "publisher",
                  "skin_color", "height", "weight"]

@@ -12,7 +12,7 @@ import pytest
 from oracle import assert_matches
 
 PLAN_MODULES = ["tabfit.plans.info", "tabfit.plans.stats", "tabfit.plans.classifier",
-                "tabfit.plans.uploads"]
+                "tabfit.plans.uploads", "tabfit.plans.characters"]
 ORDERED = {"publisher_gender_averages", "info_sql_report"}
 # Folders checked: the three scales, and the copy with extra nulls and repeats.
 FOLDERS = ["sf0.001", "sf0.01", "sf0.1", "odd"]
