@@ -224,3 +224,35 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
                 flat, ends = ids.flatten().to_numpy().tolist(), np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy()))).tolist()
                 yield _appended(part, pa.array([own.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()))
     return out.mapInArrow(decode, out.schema)
+
+
+#: Pairs of tokens that a worker remembers while it also does other work.
+REMEMBERED_PAIRS = 200_000
+
+
+def encode_exactly(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The rows with ``token_ids``, as ``encode_texts`` gives them, and ``is_exact``: whether they decode to the text again.
+
+    One step does both, so that a task holds the vocabulary once, and what it
+    remembers is bounded and let go of with its last row.
+    """
+    out = docs.drop("token_ids", "is_exact").selectExpr("*", "cast(array() as array<int>) as token_ids", "true as is_exact")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = byte_pairs(ranks)
+        try:
+            for batch in batches:
+                for first, stop in blocks(text_buffers(batch.column("text"))[1]):
+                    part, ids, exact = batch[first:stop], [], []
+                    for text in part.column("text").to_pylist():
+                        ids.append(own.encode(text) if text else np.empty(0, np.int32))
+                        exact.append(own.decode(ids[-1].tolist()) == (text or "").encode())
+                    if len(own.compatible) > REMEMBERED_PAIRS:
+                        own.compatible.clear()
+                    ends = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
+                    found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-2], found, pa.array(exact)], batch.schema.names)
+        finally:
+            own.forget()
+            own.compatible.clear()
+    return out.mapInArrow(encode, out.schema)

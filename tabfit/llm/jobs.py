@@ -71,9 +71,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceModel:
 def taught_by_labels(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """The sentence model that these documents' labels teach, but for one fold in five."""
     known = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter("toxic in (0, 1)")
+    share = known.agg(F.avg("toxic")).first()[0]
     # Only about TRAIN_ROWS labels of each kind are left, so the documents needn't be shuffled to meet them.
     known = F.broadcast(hashed_sample(known, "doc_id", "toxic", TRAIN_ROWS))
-    return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"), share)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

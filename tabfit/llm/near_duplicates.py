@@ -286,10 +286,13 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that agree in both, one stays. Documents without a word all stay.
     """
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    # The caller's columns travel in a struct, so that none clashes with those added here; the text goes along once.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    hashed = docs.select(others, "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     first = _linked(_with_hash(docs.select("doc_id", "text"))).filter("set_key is not null").select(
         F.col("least.doc_id").alias("first_id"), F.col("least.text_hash").alias("first_hash")).distinct()
     same = hashed["doc_id"].eqNullSafe(first["first_id"]) & (hashed["text_hash"] == first["first_hash"])
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     kept = hashed.filter(has_words).join(first, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return kept.drop("text_hash").union(docs.filter(~has_words))
+    kept = kept.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns])
+    return kept.union(docs.filter(~has_words))

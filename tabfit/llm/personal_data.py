@@ -35,9 +35,9 @@ LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"
 
 def located(text: Column, pattern: str) -> Column:
     """All matches, leftmost first: an array of start, stop (code points) and value."""
-    gaps = F.split(text, pattern, -1)
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                         lambda value, i: F.struct(F.length(gaps[i]).alias("gap"), value.alias("value")))
+    # Zipped, both arrays are built once for a text, not once for each match.
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pieces = F.transform(F.filter(found, lambda m: m["value"].isNotNull()), lambda m: F.struct(F.length(m["gap"]).alias("gap"), m["value"].alias("value")))
     empty = F.array().cast("array<struct<start:int,stop:int,value:string>>")
     return F.aggregate(
         pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")),
@@ -121,19 +121,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     nearby that reveal them. Both are arrays of start, rank, stop and kind,
     sorted; a null or empty text has none. Texts that are equal have equal spans.
     """
-    keyed = docs.drop("base", "spans").withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")})
+    names = [c for c in docs.columns if c not in ("base", "spans")]
+    # The caller's columns travel in a struct, so that none clashes with those added here; the text goes along once.
+    others = F.struct(F.lit(0).alias("none"), *[F.col(c) for c in names if c != "text"]).alias("others")
+    keyed = docs.select(others, "text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
     near = revealing_words(keyed.select("text", "text_hash", "size"))
     near = near.select(F.col("text_hash").alias("near_hash"), F.col("size").alias("near_size"), "near")
     plain = F.transform(personal_data(F.col("text")), lambda m: F.struct(
         m["start"].alias("start"), m["rank"].alias("rank"), m["stop"].alias("stop"), m["kind"].alias("kind")))
     out = keyed.withColumn("base", plain).join(near, (F.col("text_hash") == F.col("near_hash")) & (F.col("size") == F.col("near_size")), "left")
     spans = F.when(F.col("near").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "near")))
-    return out.select(*[F.col(c) for c in docs.columns if c not in ("base", "spans")], "base", spans.alias("spans"))
+    return out.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in names], "base", spans.alias("spans"))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """The rows with personal data in ``text`` replaced by its kind, and revealing words generalised or removed."""
-    found = find_personal_data(docs)
+    others = F.struct(F.lit(0).alias("none"), *[F.col(c) for c in docs.columns if c != "text"]).alias("others")
+    found = find_personal_data(docs.select(others, "text"))
     labels = F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair])
     clean = F.aggregate(
         "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -142,4 +146,4 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
             F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, m["start"] - s["at"]), labels[m["kind"]]).alias("out"))),
         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
-    return found.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return found.select(*[text.alias("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])

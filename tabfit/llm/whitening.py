@@ -202,7 +202,8 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int
     fit = Whitening(n, sums, np.empty((0, 0)), np.empty(0), np.empty(0))
     covariance = _covariance(vectors, column, fit, turned=False)
     values, axes = leading_components(covariance, components)
-    share = values / max(float(np.trace(covariance)), np.finfo(float).tiny)
+    total = float(np.trace(covariance))
+    share = values / total if total > 0 else np.zeros(len(values))
     kept = share > LEAST_SHARE
     return Whitening(n, sums, axes[:, kept], values[kept], share[kept])
 
