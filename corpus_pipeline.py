@@ -42,9 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the text again."""
-    ranks = byte_pairs.read_ranks()
-    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks), ranks)
-    return decoded.withColumn("is_exact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("decoded")
+    return byte_pairs.encode_exactly(docs, byte_pairs.read_ranks())
 
 
 STAGES = [
