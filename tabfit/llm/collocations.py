@@ -106,7 +106,8 @@ def extensions(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs, triples[np.lexsort(triples[:, 2::-1].T)]
 
 
-PHRASES = "a long, b long, place int, triples int, pairs int"
+#: ``counts``: of the three words in the upper half, of the pair that goes with them in the lower.
+PHRASES = "a long, b long, place int, counts long"
 
 
 def _phrase_counter(numbered: np.ndarray, frequent: np.ndarray):
@@ -137,8 +138,7 @@ def _phrase_counter(numbered: np.ndarray, frequent: np.ndarray):
             one, two = code[one], code[two]
             yield pa.RecordBatch.from_arrays([
                 pa.array((one << 22 | two >> 20).astype(np.int64)), pa.array((two & 0xFFFFF) << 42 | three), pa.array(place.astype(np.int32)),
-                pa.array(np.concatenate((triples[:, 3], np.zeros(len(alone), np.int64))).astype(np.int32)),
-                pa.array(np.concatenate((carried, alone[:, 2])).astype(np.int32))], ["a", "b", "place", "triples", "pairs"])
+                pa.array(np.concatenate((triples[:, 3] << 32 | carried, alone[:, 2])))], ["a", "b", "place", "counts"])
     return count
 
 
@@ -188,10 +188,10 @@ def mine_phrases(docs: DataFrame) -> DataFrame:
     words = known.filter(F.col("word").isNotNull() & (F.col("n") >= LEAST_COUNT)).select(code.alias("code"), "lang", "word", "n")
 
     counted = rows.mapInArrow(_phrase_counter(numbered, frequent), PHRASES).repartition("a", "place")
-    counted = counted.groupBy("a", "place", "b").agg(F.sum("triples").alias("triples"), F.sum("pairs").alias("pairs"))
-    triples = counted.filter((F.col("triples") >= LEAST_COUNT)).select("a", "b", F.col("triples").alias("n"))
+    # Both sums read the same columns, so that Spark counts and shuffles once.
+    triples = counted.groupBy("a", "place", "b").agg(F.sum(F.shiftright("counts", 32)).alias("n")).filter(F.col("n") >= LEAST_COUNT).select("a", "b", "n")
     second = F.shiftright("b", 42).alias("b")
-    pairs = counted.groupBy("a", "place", second).agg(F.sum("pairs").alias("n")).filter((F.col("place") > 0) | (F.col("n") >= LEAST_COUNT))
+    pairs = counted.groupBy("a", "place", second).agg(F.sum(F.col("counts").bitwiseAND(F.lit(0xFFFFFFFF))).alias("n")).filter((F.col("place") > 0) | (F.col("n") >= LEAST_COUNT))
     pairs = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
     found = checkpointed(triples.union(pairs.select("a", F.shiftleft("b", 42).alias("b"), "n")))
     low = F.lit((1 << 42) - 1)
