@@ -254,8 +254,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     own = known.filter(~F.col("is_copy"))
     choices = own.select("id", "text").mapInArrow(_choices, "id long, choice long, at int")
     counts = choices.groupBy("choice").agg(F.ceil(F.count("*") / SHARD_STRETCHES).cast("int").alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # Dealt out once more, the counts let Spark split a choice that very many stretches share.
-    counts = counts.repartition("choice")
+    # Spark splits a choice that very many stretches share only if both sides of the join are shuffled for it alone, not for the counting.
+    counts = counts.repartition(F.xxhash64("choice"))
     repeated = choices.join(counts, "choice").groupBy("id").agg(F.collect_list(F.struct("at", "parts")).alias("repeated"))
     dealt = own.join(repeated, "id").select("id", "text", "text_hash", "repeated").mapInArrow(_sent, STRETCH)
     for _ in range(2):
