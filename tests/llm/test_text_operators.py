@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 import string
@@ -171,6 +172,41 @@ def test_words_that_reveal_an_address_are_masked_and_others_stay(spark):
     assert clean[100] == rows[4][1]
 
 
+def test_revealing_words_match_brute_force(spark):
+    # Made-up people: short names, names at a text's ends and far from the address, repeated texts, letters that change their length in lower case.
+    filler = [" ".join("".join(random.Random(i * 50 + j).choices("abcdef", k=2)) for j in range(60)) for i in range(40)]
+    rows = [f"Li {text} zhu@example.org {text} Zhu, İnci" for text in filler[:4]] + [f"{text} 10.0.0.1 likes Zhu{i % 2}" for i, text in enumerate(filler[4:9])]
+    rows += [filler[9] + " éa@b.cd li Qo", filler[10] + " a@b.cd Qo", filler[11] + " A@B.CD qo qo"] + filler[12:] + [rows[0]] * 5 + [None, ""]
+    data = frame(spark, list(enumerate(rows))).withColumn("size", F.lit("clash"))
+    found = {r.doc_id: r for r in personal_data.find_personal_data(data).collect()}
+
+    texts = {text: ({(s.kind, text[s.start:s.stop].lower()) for s in found[i].base}, {w.lower() for w in re.findall(r"[^\W\d_]+", text)})
+             for i, text in enumerate(rows) if text is not None}
+    share = {}
+    for entity in set().union(*(entities for entities, _ in texts.values())):
+        holders = [terms for entities, terms in texts.values() if entity in entities]
+        for term in set().union(*holders):
+            both, all_ = sum(term in terms for terms in holders), sum(term in terms for _, terms in texts.values())
+            if both >= 3:
+                share[entity, term] = math.log(both * len(texts) / (len(holders) * all_)) / math.log(max(2, len(texts) / len(holders)))
+    added = 0
+    for i, text in enumerate(rows):
+        expected = [tuple(s) for s in found[i].base]
+        for m in re.finditer(r"[^\W\d_]+", text or ""):
+            most = max((share.get((entity, m[0].lower()), 0) for entity in texts[text][0]), default=0)
+            if most >= 0.8 and not any(s.start < m.end() and s.stop > m.start() for s in found[i].base):
+                expected.append((m.start(), 4, m.end(), "term" if most >= 0.95 else "general"))
+        assert [tuple(s) for s in found[i].spans] == sorted(expected)
+        added += len(found[i].spans) - len(found[i].base)
+    assert added >= 12 and found[0].size == "clash"
+
+
+def test_a_text_with_very_many_addresses_is_masked(spark):
+    text = " ".join(f"to me{i}@example.org" for i in range(30_000))
+    got = personal_data.without_personal_data(frame(spark, [(1, text), (2, text + "."), (3, text + "!"), (4, "to you")])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [" ".join(["to [EMAIL]"] * 30_000) + end for end in ("", ".", "!")] + ["to you"]
+
+
 def test_languages_are_told_apart(spark):
     parts = {"aa": ["tsa", "kor", "mip", "zul"], "bb": ["ela", "oni", "ura", "ebi"]}
     draw = random.Random(1)
