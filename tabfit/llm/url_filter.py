@@ -15,10 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.llm.scratch import checkpointed
+
 #: Letters of the longest stretch, the judged one included.
 LONGEST = 6
-#: Of each length, the stretches that make up at least this part of the training URLs' letters count. So a model has no more than LONGEST / RARE stretches.
-RARE = 1 / 40_000
+#: A stretch counts if the training URLs hold it this often, however many they are.
+LEAST = 2
+#: Windows are sent to every task up to this number; beyond it they are joined by a shuffle.
+SENT_TO_ALL = 200_000
 SMOOTHING, UNSEEN = 2.0, 1 / 64
 
 
@@ -54,28 +58,35 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<name:string,verdict:string>")
 
 
-def _stretches(urls: DataFrame) -> DataFrame:
-    """Each URL's stretches of up to LONGEST letters, with repeats."""
+def _windows(addresses: DataFrame) -> DataFrame:
+    """For each letter of an address the longest stretch that ends there, with repeats."""
     ends = F.sequence(F.lit(1), F.length("address"))
-    each = F.flatten(F.transform(ends, lambda end: F.transform(
-        F.sequence(F.lit(1), F.least(end, F.lit(LONGEST))), lambda size: F.substring("address", end - size + 1, size))))
-    return urls.filter("address <> ''").select("*", F.explode(each).alias("stretch"))
+    each = F.transform(ends, lambda end: F.substring("address", F.greatest(end - LONGEST + 1, F.lit(1)), F.least(end, F.lit(LONGEST))))
+    return addresses.filter("address <> ''").select("*", F.explode(each).alias("window"))
+
+
+def _stretches(windows: DataFrame) -> DataFrame:
+    """Each window's stretches that end where it ends."""
+    each = F.transform(F.sequence(F.lit(1), F.length("window")), lambda start: F.substring("window", start, F.lit(LONGEST)))
+    return windows.select("*", F.explode(each).alias("stretch"))
 
 
 def letter_models(known: DataFrame) -> DataFrame:
     """Stretches of letters with ``change``: by how much each alters what the next shorter one says.
 
-    ``known``: rows (address, allowed, times). The changes of all known
-    stretches that end at a letter add up to the log ratio of the letter's
-    probabilities among allowed and blocked URLs, after the longest one.
+    ``known``: rows (address, allowed). The changes of all known stretches that
+    end at a letter add up to the log ratio of the letter's probabilities among
+    allowed and blocked URLs, after the longest one.
     """
-    counts = _stretches(known).groupBy("stretch").agg(
-        F.sum(F.when(F.col("allowed"), F.col("times")).otherwise(0)).alias("allow"),
-        F.sum(F.when(F.col("allowed"), 0).otherwise(F.col("times"))).alias("block"))
-    letters = known.agg(F.sum(F.when(F.col("allowed"), F.length("address") * F.col("times"))).alias("all_allow"),
-                        F.sum(F.when(~F.col("allowed"), F.length("address") * F.col("times"))).alias("all_block")).first()
+    def sums(allow: Column, block: Column) -> list[Column]:
+        return [F.sum(allow).alias("allow"), F.sum(block).alias("block")]
+
+    # Windows are counted first: there are far fewer of them than of their stretches in all addresses.
+    windows = _windows(known).groupBy("window").agg(*sums(F.col("allowed").cast("long"), (~F.col("allowed")).cast("long")))
+    counts = _stretches(windows).groupBy("stretch").agg(*sums(F.col("allow"), F.col("block")))
+    counts = checkpointed(counts.filter(F.col("allow") + F.col("block") >= LEAST))
+    letters = known.agg(*sums(F.when(F.col("allowed"), F.length("address")), F.when(~F.col("allowed"), F.length("address")))).first()
     allow, block = (float(x or 0) for x in letters)
-    counts = counts.filter(F.col("allow") + F.col("block") >= max(2.0, (allow + block) * RARE))
     before = counts.select(F.col("stretch").alias("context"), F.col("allow").alias("context_allow"), F.col("block").alias("context_block"))
     rows = counts.withColumn("context", F.expr("left(stretch, length(stretch) - 1)")).join(before, "context", "left")
 
@@ -88,6 +99,15 @@ def letter_models(known: DataFrame) -> DataFrame:
     return rows.select("stretch", (F.col("ratio") - F.coalesce("shorter_ratio", F.lit(0.0))).alias("change"))
 
 
+def _scores(addresses: DataFrame, model: DataFrame) -> DataFrame:
+    """The addresses with ``change``: the mean log ratio of their letters. Those without a known letter are left out."""
+    windows = _windows(addresses)
+    ratios = checkpointed(_stretches(windows.select("window").distinct()).join(model, "stretch").groupBy("window").agg(F.sum("change").alias("change")))
+    if ratios.count() <= SENT_TO_ALL:
+        ratios = F.broadcast(ratios)
+    return windows.join(ratios, "window").groupBy("address", "allowed").agg((F.sum("change") / F.length("address")).alias("change"))
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows with ``host``, ``path``, ``rule``, ``verdict`` and ``likeness``, in place of columns of these names.
 
@@ -98,16 +118,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     names = ("host", "path", "rule", "verdict", "likeness")
     found = pages.drop(*names).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     found = found.withColumns({"own": rule_for(F.col("host"), F.col("path"), rules), "address": F.concat("host", "path")})
-    addresses = found.groupBy("address").agg(F.first("own.verdict").alias("verdict"), F.count("*").alias("times"))
-    known = addresses.filter("verdict is not null").select("address", (F.col("verdict") == "allow").alias("allowed"), "times")
-    # At most LONGEST / RARE rows, so the model fits into every task's memory.
-    model = F.broadcast(letter_models(known))
-    scores = (_stretches(addresses).join(model, "stretch").groupBy("address").agg(F.sum("change").alias("change"), F.first("verdict").alias("known"))
-              .withColumn("change", F.col("change") / F.length("address")))
-    sides = {row["known"]: row for row in scores.filter("known is not null").groupBy("known").agg(
+    # An address counts once, however many pages have it. Its letters become many rows, so few addresses fill a task.
+    addresses = found.groupBy("address").agg(F.bool_or(F.col("own.verdict") == "allow").alias("allowed"))
+    addresses = checkpointed(addresses.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "address"))
+    scores = checkpointed(_scores(addresses, letter_models(addresses.filter("allowed is not null"))))
+    sides = {row["allowed"]: row for row in scores.filter("allowed is not null").groupBy("allowed").agg(
         F.avg("change").alias("mean"), F.stddev_pop("change").alias("spread")).collect()}
-    if "allow" in sides and "block" in sides:
-        a, b = sides["allow"], sides["block"]
+    if len(sides) == 2:
+        a, b = sides[True], sides[False]
         limit = (a["mean"] * (b["spread"] + 1e-6) + b["mean"] * (a["spread"] + 1e-6)) / (a["spread"] + b["spread"] + 2e-6)
         likeness = F.coalesce(F.col("change") - F.lit(limit), F.lit(0.0))
     else:

@@ -252,6 +252,38 @@ def test_url_rules_and_letters(spark):
     assert [(got[i].host, got[i].path, got[i].rule) for i in (902, 903, 904)] == [("", "", None), ("", "", None), ("a.good.net", "", None)]
 
 
+def test_url_verdicts_match_brute_force_and_stay_when_rows_repeat(spark):
+    # Made-up addresses; only the first two hosts have a rule.
+    rules, draw = [url_filter.Rule("block", "bad.net"), url_filter.Rule("allow", "good.net")], random.Random(5)
+    parts = {"bad.net": "xyz", "good.net": "abc", "other.org": "abcxyz"}
+    urls = [f"http://{host}/{''.join(draw.choices(letters, k=draw.randrange(3, 12)))}" for host, letters in parts.items() for _ in range(60)] + ["http://Ω", "x"]
+    known = {u[7:]: "good" in u for u in urls if ".net" in u}
+    counts = {}
+    for address, allowed in known.items():
+        for start, stop in itertools.combinations(range(len(address) + 1), 2):
+            if stop - start <= url_filter.LONGEST:
+                counts.setdefault(address[start:stop], [0, 0])[not allowed] += 1
+    counts = {stretch: n for stretch, n in counts.items() if sum(n) >= url_filter.LEAST}
+    letters = [sum(len(a) for a, allowed in known.items() if allowed == side) for side in (True, False)]
+
+    def mean_ratio(address):
+        total = 0
+        for stop in range(1, len(address) + 1):
+            longest = next((address[i:stop] for i in range(max(0, stop - url_filter.LONGEST), stop) if address[i:stop] in counts), None)
+            if longest:
+                before = counts.get(longest[:-1], letters) if len(longest) > 1 else letters
+                allow, block = ((n + url_filter.SMOOTHING * url_filter.UNSEEN) / (b + url_filter.SMOOTHING) for n, b in zip(counts[longest], before))
+                total += math.log(allow / block)
+        return total / len(address)
+
+    data = frame(spark, list(enumerate(urls)), "page_id long, url string")
+    once = {r.page_id: r for r in url_filter.judge_urls(data, rules).collect()}
+    limits = {round(mean_ratio(urls[i][7:]) - once[i].likeness, 6) for i in range(180)}
+    assert len(limits) == 1 and once[180].likeness == once[181].likeness == 0
+    repeated = data.select("*", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("copy"))
+    assert {(r.page_id, r.verdict) for r in url_filter.judge_urls(repeated, rules).collect()} == {(i, r.verdict) for i, r in once.items()}
+
+
 def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
     rows = [(i, " ".join(words(i, n, 12))) for i, n in enumerate((0, 1, 3, 5, 9, 40, 300))] + [(50, "?!"), (51, None)]
     data = frame(spark, rows)
