@@ -164,7 +164,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # The caller's columns travel in a struct, so that none clashes with those added here; the text goes along once.
     others = F.struct(F.lit(0).alias("none"), *[F.col(c) for c in names if c != "text"]).alias("others")
     keyed = docs.select(others, "text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
-    near = revealing_words(keyed.select("text", *KEY))
+    # Kept apart from the join, so that Spark can split the copies of a frequent text over several tasks.
+    near = checkpointed(revealing_words(keyed.select("text", *KEY)))
     near = near.select(F.col("text_hash").alias("near_hash"), F.col("size").alias("near_size"), "removed", "general")
     plain = F.transform(personal_data(F.col("text")), lambda m: F.struct(
         m["start"].alias("start"), m["rank"].alias("rank"), m["stop"].alias("stop"), m["kind"].alias("kind")))
