@@ -1,16 +1,20 @@
 """Streaming jobs over arriving upload lines.
 
 The source is a folder of parquet files holding upload-line rows
-(file_name, line_no, line, uploaded_at), each upload delivered whole in one
-file, read with ``readStream`` in arrival order. Each micro-batch is handled
-by the batch operators of :mod:`tabfit.sources.uploads` inside
-``foreachBatch``; progress lives in the stream's checkpoint, and every
+(file_name, line_no, line, uploaded_at), read with ``readStream`` in arrival
+order. An upload may be cut over any number of files and batches: its header
+is kept for the lines that follow, and lines that come before it wait for it
+(see :class:`Arrivals`). Each micro-batch is handled by the batch operators of
+:mod:`tabfit.sources.uploads` inside ``foreachBatch``; progress lives in the stream's checkpoint, and every
 output is written under the batch id so that a replayed batch rewrites the
 same files. Stopping and restarting a job resumes from the next batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,7 @@ UPLOAD_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("uploaded_at", T.TimestampType())])
 # Column types of info files, fixed for a stream rather than inferred per batch.
 INFO_TYPES = {"ID": "bigint", "Height": "double", "Weight": "double"}
+UPLOAD = ["file_name", "uploaded_at"]
 INFO_ORDER = ["uploaded_at", "file_name", "line_no"]
 QUARANTINE_COLUMNS = ["file_name", "uploaded_at", "line_no", "kind", "reason", "line"]
 CURRENT_SCHEMA = ("ID bigint, Name string, Alignment string, Gender string, EyeColor string, Race string, "
@@ -47,6 +52,52 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
+def _since(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """What earlier batches logged for the times at which this batch's uploads
+    were made; parquet statistics skip the files of other times."""
+    rows = log.read(before=batch_id)
+    if rows is None:
+        return None
+    span = batch.agg(F.min(F.unix_micros("uploaded_at")).alias("first"), F.max(F.unix_micros("uploaded_at")).alias("last")).first()
+    times = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]
+    return rows.where(F.col("uploaded_at").between(*times))
+
+
+class Arrivals:
+    """The lines of uploads whose header has arrived, however an upload is cut.
+
+    A log keeps each upload's header and the lines that came before it. A
+    batch is completed with what the log holds of its own uploads, so a line
+    is handed on once its header is there. It may be handed on again with a
+    later part of its upload; the tables below count such a line once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.kept = BatchLog(spark, root)
+
+    @contextmanager
+    def complete(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        batch = batch.select(*UPLOAD_LINE_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
+        lines, earlier = batch, _since(self.kept, batch, batch_id)
+        if earlier is not None:
+            own = earlier.join(batch.select(*UPLOAD).distinct(), UPLOAD, "left_semi")
+            lines = batch.unionByName(own.select(*batch.columns))
+        headed = lines.where(F.col("line_no") == 1).select(*UPLOAD).distinct()
+        ready = lines.join(headed, UPLOAD, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            waiting = batch.join(headed, UPLOAD, "left_anti")
+            self.kept.write(batch.where(F.col("line_no") == 1).unionByName(waiting.select(*batch.columns)), batch_id)
+            yield ready
+        finally:
+            ready.unpersist()
+            batch.unpersist()
+
+    def waiting(self) -> DataFrame | None:
+        """Lines of uploads that have no header so far."""
+        kept = self.kept.read()
+        return None if kept is None else kept.join(kept.where(F.col("line_no") == 1), UPLOAD, "left_anti")
+
+
 def quarantined(batch: DataFrame) -> DataFrame:
     """Rejected non-header lines of the uploads in a batch, each judged within its own upload."""
     judged = uploads.classified_lines(batch, latest_only=False)
@@ -54,14 +105,14 @@ def quarantined(batch: DataFrame) -> DataFrame:
 
 
 def append_quarantine(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """Record the batch's rejected lines, leaving out lines of an upload that
-    an earlier batch already recorded (a resent copy)."""
-    rows = quarantined(batch)
-    earlier = log.read(before=batch_id)
-    if earlier is not None:
-        rows = rows.join(earlier.select("file_name", "uploaded_at", "line_no"),
-                         ["file_name", "uploaded_at", "line_no"], "left_anti")
-    log.write(rows, batch_id)
+    """Record the batch's rejected lines, leaving out lines that an earlier
+    batch already recorded (a resent copy)."""
+    log.write(_not_in(quarantined(batch), _since(log, batch, batch_id)), batch_id)
+
+
+def _not_in(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    line = [*UPLOAD, "line_no"]
+    return rows if earlier is None else rows.join(earlier.select(*line), line, "left_anti")
 
 
 def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
@@ -76,10 +127,11 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     rejected = BatchLog(spark, f"{table_root}/quarantine")
     values = [*uploads.INFO_COLUMNS[1:], "file_name", "uploaded_at"]
 
+    arrivals = Arrivals(spark, f"{table_root}/quarantine_arrivals")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(uploads.file_kind() == F.lit("info")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            updates = uploads.scan_by_header(batch, "info", types=INFO_TYPES, latest_only=False,
+        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as lines:
+            updates = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False,
                                              keep_uploaded_at=True)
             # A batch without info rows leaves the current table as it was:
             # no new version is written, and readers keep the previous one.
@@ -87,9 +139,7 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
                 merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
                 current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"),
                               batch_id)
-            append_quarantine(rejected, batch, batch_id)
-        finally:
-            batch.unpersist()
+            append_quarantine(rejected, lines, batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -111,38 +161,44 @@ def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     same uploaded_at) is not added again.
     """
     log = BatchLog(spark, f"{table_root}/quarantine")
+    arrivals = Arrivals(spark, f"{table_root}/quarantine_arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_quarantine(log, batch, batch_id)
+        with arrivals.complete(batch, batch_id) as lines:
+            append_quarantine(log, lines, batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
 def quarantine_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Every line set aside so far (empty before the first batch)."""
+    """Every line set aside so far (empty before the first batch).
+
+    Lines of uploads without a header count as set aside until it arrives.
+    """
     rows = BatchLog(spark, f"{table_root}/quarantine").read()
-    return spark.createDataFrame([], QUARANTINE_SCHEMA) if rows is None else rows.select(*QUARANTINE_COLUMNS)
+    if rows is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    waiting = Arrivals(spark, f"{table_root}/quarantine_arrivals").waiting()
+    rows = rows.select(*QUARANTINE_COLUMNS)
+    return rows if waiting is None else rows.unionByName(quarantined(waiting))
 
 
 def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Running count of info data lines and named lines per Publisher.
 
-    Each upload (file_name, uploaded_at) is counted once: the uploads a batch
-    counts are logged, and later batches skip uploads already logged. The
-    running totals are a snapshot per batch: previous totals plus the batch.
+    Each line of an upload is counted once: the lines a batch counts are
+    logged, and later batches skip them. The running totals are a snapshot per
+    batch: previous totals plus the batch.
     """
     totals = SnapshotTable(spark, f"{table_root}/totals")
-    counted = BatchLog(spark, f"{table_root}/counted_uploads")
+    counted = BatchLog(spark, f"{table_root}/counted_lines")
+    arrivals = Arrivals(spark, f"{table_root}/totals_arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(uploads.file_kind() == F.lit("info"))
-        seen = counted.read(before=batch_id)
-        if seen is not None:
-            batch = batch.join(seen.select("file_name", "uploaded_at"), ["file_name", "uploaded_at"], "left_anti")
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = uploads.scan_by_header(batch, "info", types=INFO_TYPES, latest_only=False)
+        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as lines:
+            rows = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False, keep_uploaded_at=True)
+            rows = _not_in(rows, _since(counted, lines, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
             if not rows.isEmpty():
                 counts = rows.groupBy("Publisher").agg(F.count(F.lit(1)).alias("lines"),
                                                        F.count("Name").alias("named"))
@@ -151,9 +207,8 @@ def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: s
                     counts = (before.unionByName(counts).groupBy("Publisher")
                               .agg(F.sum("lines").alias("lines"), F.sum("named").alias("named")))
                 totals.write(counts, batch_id)
-            counted.write(batch.select("file_name", "uploaded_at").distinct(), batch_id)
-        finally:
-            batch.unpersist()
+                counted.write(rows.select(*UPLOAD, "line_no"), batch_id)
+            rows.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 

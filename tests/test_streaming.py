@@ -72,6 +72,37 @@ def test_quarantine_stream_adds_a_resent_upload_once(spark):
     assert sorted((r.line_no, r.reason) for r in rows) == [(3, "blank"), (4, "field_count")]
 
 
+def test_an_upload_cut_anywhere_gives_the_same_tables(spark):
+    # Made-up upload in four parts; the first comes before the header, and one comes twice.
+    at = dt.datetime(2026, 4, 1, 9, 0, 0)
+    upload = _upload("landing/info/info_20260401_p000_0000.csv", at,
+                     [f"{i},N{i},good,Male,blue,Human,Black,{'North' if i % 2 else 'South'} Press,-,180.0,{i}.0" for i in range(1, 5)])
+    parts = [upload[3:5], upload[:2], upload[5:], upload[2:3], upload[3:5]]
+    results = []
+    for files in ([upload], parts):
+        root = tempfile.mkdtemp(prefix="tabfit-stream-")
+        for rows in files:
+            _deliver(spark, f"{root}/landing", rows)
+        current = _run(spark, f"{root}/landing", f"{root}/tables", f"{root}/merge")
+        lines = upload_stream.read_upload_stream(spark, f"{root}/landing")
+        upload_stream.publisher_count_stream(spark, lines, f"{root}/tables", f"{root}/counts").awaitTermination()
+        aside = upload_stream.quarantine_table(spark, f"{root}/tables").collect()
+        counts = upload_stream.publisher_totals(spark, f"{root}/tables").collect()
+        results.append((current, sorted((r.line_no, r.reason) for r in aside), sorted(map(tuple, counts))))
+    assert results[0] == results[1]
+    assert results[1] == ({i: (f"N{i}", float(i)) for i in range(1, 5)}, [(6, "blank"), (7, "field_count")],
+                          [("North Press", 2, 2), ("South Press", 2, 2)])
+
+
+def test_lines_without_a_header_are_set_aside(spark, tmp_path):
+    at = dt.datetime(2026, 4, 1, 9, 0, 0)
+    upload = _upload("landing/info/info_20260401_p000_0000.csv", at, ["1,Alder,good,Male,blue,Human,Black,North Press,-,180.0,80.0"])
+    _deliver(spark, str(tmp_path / "landing"), upload[1:])
+    assert _run(spark, str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "merge")) == {}
+    aside = upload_stream.quarantine_table(spark, str(tmp_path / "tables")).collect()
+    assert sorted((r.line_no, r.reason) for r in aside) == [(2, "field_count"), (3, "blank"), (4, "field_count")]
+
+
 def test_requests_are_answered_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="tabfit-stream-")
     landing, sink, ckpt = f"{root}/landing", f"{root}/answers", f"{root}/ckpt"
