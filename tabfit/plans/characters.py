@@ -77,3 +77,54 @@ p AS (SELECT DISTINCT publisher, name FROM char_info WHERE publisher IS NOT NULL
 SELECT publisher, CAST(rank() OVER (PARTITION BY publisher ORDER BY strength_total DESC) AS INTEGER) AS rank, name, strength_total
 FROM p JOIN s USING (name) QUALIFY rank <= 10
 """
+
+TRAITS = ["alignment", "gender", "eye_color", "race", "hair_color", "publisher", "skin_color"]
+
+
+def frequent_combinations(rows: DataFrame, columns: list[str], percent: int = 1) -> DataFrame:
+    """Combinations of two or more values of different columns that at least ``percent`` of all rows hold.
+
+    Adds ``n``, ``share`` and ``lift``, the share over that expected by chance.
+    Only frequent values can be part of one, at most 100 / ``percent`` a
+    column. With the others left out, few distinct rows remain, and only these
+    are counted for every set of columns.
+    """
+    total = rows.count()
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("trait")
+    single = rows.select(each).select("trait.*").where(F.col("value") != "-").groupBy("column", "value").agg(F.count("*").alias("n"))
+    frequent: dict[str, dict[str, int]] = {c: {} for c in columns}
+    for r in single.where(100 * F.col("n") >= percent * total).collect():
+        frequent[r.column][r.value] = r.n
+    kept = [F.when(F.col(c).isin(list(frequent[c])), F.col(c)).alias(c) for c in columns]
+    counted = rows.select(*kept).groupBy(*columns).agg(F.count("*").alias("n"))
+    combined = counted.cube(*columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    # A column is null where it is left out of the set, and nowhere else.
+    nulls = sum((F.col(c).isNull().cast("bigint") * 2 ** (len(columns) - 1 - i) for i, c in enumerate(columns)), F.lit(0))
+    parts = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
+    found = combined.where((F.col("left_out") == nulls) & (parts >= 2) & (100 * F.col("n") >= percent * total))
+    chance = F.lit(1.0)
+    for c in columns:
+        if frequent[c]:
+            shares = F.create_map(*[F.lit(x) for value, n in frequent[c].items() for x in (value, n / total)])
+            chance = chance * F.coalesce(shares[F.col(c)], F.lit(1.0))
+    share = F.col("n") / F.lit(float(total))
+    return found.select(*columns, "n", share.alias("share"), (share / chance).alias("lift"))
+
+
+def common_trait_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of traits that at least 1% of the characters share, and how far it exceeds chance."""
+    return frequent_combinations(read_table(spark, data_dir, "char_info").select(*TRAITS), TRAITS)
+
+
+COMMON_TRAIT_COMBINATIONS_SQL = f"""
+WITH t AS (SELECT {', '.join(f"nullif({c}, '-') AS {c}" for c in TRAITS)} FROM char_info),
+total AS (SELECT count(*) AS rows FROM t),
+c AS (SELECT {', '.join(TRAITS)}, count(*) AS n, {', '.join(f'GROUPING({c}) AS no_{c}' for c in TRAITS)}
+      FROM t GROUP BY CUBE ({', '.join(TRAITS)})),
+k AS (SELECT * FROM c WHERE {' AND '.join(f'(no_{c} = 1) = ({c} IS NULL)' for c in TRAITS)})
+SELECT {', '.join(f'k.{c}' for c in TRAITS)}, k.n, k.n / rows AS share,
+       k.n / rows / ({' * '.join(f'coalesce(s_{c}.n / rows, 1)' for c in TRAITS)}) AS lift
+FROM k CROSS JOIN total
+{' '.join(f"LEFT JOIN (SELECT {c}, count(*) AS n FROM t GROUP BY {c}) s_{c} ON s_{c}.{c} = k.{c}" for c in TRAITS)}
+WHERE 100 * k.n >= rows AND {' + '.join(f'(1 - no_{c})' for c in TRAITS)} >= 2
+"""
