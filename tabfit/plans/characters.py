@@ -1,4 +1,4 @@
-"""Jobs that compare characters with one another: types by their scores, and each publisher's strongest."""
+"""Jobs that compare characters with one another: types, the strongest, traits that go together, and measures that the others suggest."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabfit.operators.effects import with_two_way_estimate
 from tabfit.operators.features import assembler, non_null
 from tabfit.plans.stats import SCORES
 from tabfit.session import table_root
@@ -128,3 +129,17 @@ FROM k CROSS JOIN total
 {' '.join(f"LEFT JOIN (SELECT {c}, count(*) AS n FROM t GROUP BY {c}) s_{c} ON s_{c}.{c} = k.{c}" for c in TRAITS)}
 WHERE 100 * k.n >= rows AND {' + '.join(f'(1 - no_{c})' for c in TRAITS)} >= 2
 """
+
+
+def unknown_measure_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The characters whose height or weight is unknown, with estimates from gender and race.
+
+    The logarithm of each measure is fitted over all characters with a known,
+    positive one. An estimate is null where the known rows don't determine it.
+    """
+    rows = read_table(spark, data_dir, "char_info").select("id", "name", "gender", "race", "height", "weight")
+    unknown = {m: ~F.coalesce(F.col(m) > 0, F.lit(False)) for m in ("height", "weight")}
+    for m in unknown:
+        rows = with_two_way_estimate(rows, F.when(~unknown[m], F.log(m)), "gender", "race", f"log_{m}")
+    values = [F.when(unknown[m], F.exp(f"log_{m}")).otherwise(F.col(m)).alias(m) for m in unknown]
+    return rows.where(unknown["height"] | unknown["weight"]).select("id", "name", "gender", "race", *values, *[u.alias(f"{m}_estimated") for m, u in unknown.items()])
