@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabfit.operators.effects import with_two_way_estimate
 from tabfit.operators.features import assembler, non_null
+from tabfit.operators.unsurpassed import unsurpassed_rows
 from tabfit.plans.stats import SCORES
 from tabfit.session import table_root
 from tabfit.sources.tables import read_table
@@ -143,3 +144,18 @@ def unknown_measure_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = with_two_way_estimate(rows, F.when(~unknown[m], F.log(m)), "gender", "race", f"log_{m}")
     values = [F.when(unknown[m], F.exp(f"log_{m}")).otherwise(F.col(m)).alias(m) for m in unknown]
     return rows.where(unknown["height"] | unknown["weight"]).select("id", "name", "gender", "race", *values, *[u.alias(f"{m}_estimated") for m, u in unknown.items()])
+
+
+def unsurpassed_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The characters that no other surpasses: nobody is at least as good in all six scores and better in one."""
+    rows = read_table(spark, data_dir, "char_stats").where(non_null(*SCORES)).select("name", *SCORES).distinct()
+    return rows.join(unsurpassed_rows(rows, SCORES), SCORES, "left_semi").select("name", *SCORES)
+
+
+UNSURPASSED_CHARACTERS_SQL = f"""
+WITH s AS (SELECT DISTINCT {', '.join(SCORES)}, {' + '.join(SCORES)} AS total FROM char_stats
+           WHERE {' AND '.join(f'{s} IS NOT NULL' for s in SCORES)}),
+best AS (SELECT * FROM s a WHERE NOT EXISTS (
+    SELECT 1 FROM s b WHERE b.total > a.total AND {' AND '.join(f'b.{s} >= a.{s}' for s in SCORES)}))
+SELECT DISTINCT name, {', '.join(SCORES)} FROM char_stats JOIN best USING ({', '.join(SCORES)})
+"""
