@@ -5,7 +5,6 @@ score-only logistic model and its evaluation, the full pipeline
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions import round_half_up, strip_outer_space
 from tabfit.operators import classification, evaluation, features
+from tabfit.operators.held_out import fit_without_each_fold, with_held_out_chance
 from tabfit.operators.profile import describe_columns
 from tabfit.session import table_root
 from tabfit.sources.tables import read_table
@@ -296,22 +296,18 @@ def alignment_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     """How well unseen characters are classified with their alignment, scores and total ('full'), and by their scores alone.
 
     Rows of one name share a fold. Each fold is scored by models of the other
-    folds; rows whose alignment none of those holds are left out for both.
+    folds, all fitted in the same passes over the rows; rows whose alignment
+    none of those folds holds are left out for both.
     """
     rows = complete_labelled_rows(_split(spark, data_dir).where(F.col("validation").isin(0, 1)))
-    rows = rows.withColumn("fold", F.col("bucket") % folds).select("label", "alignment", *MODEL_NUMBERS, "fold")
-    spread = rows.groupBy("alignment").agg((F.min("fold") < F.max("fold")).alias("elsewhere"))
-    rows = rows.join(spread, "alignment").persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
+    rows = rows.select("label", "alignment", *MODEL_NUMBERS, (F.col("bucket") % folds).alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for fold in sorted(r.fold for r in rows.where("elsewhere").select("fold").distinct().collect()):
-            train, test = rows.where(F.col("fold") != fold), rows.where((F.col("fold") == fold) & F.col("elsewhere"))
-            by_score = classification.fit_logistic(train, "label", SCORES)
-            parts.append(score_alignment_pipeline(fit_alignment_pipeline(train), test).select(F.lit("full").alias("model"), "fold", "label", "p1"))
-            parts.append(test.select(F.lit("scores").alias("model"), "fold", "label", by_score.p1().alias("p1")))
-        if not parts:
-            return spark.createDataFrame([], CROSS_VALIDATION)
-        scored = reduce(DataFrame.union, parts)
+        scored = rows
+        for model, numbers, category in (("full", MODEL_NUMBERS, "alignment"), ("scores", SCORES, None)):
+            fits = fit_without_each_fold(rows, "label", numbers, "fold", category)
+            scored = with_held_out_chance(scored, fits, numbers, model)
+        chances = [F.struct(F.lit(model).alias("model"), F.col(model).alias("p1")) for model in ("full", "scores")]
+        scored = scored.select("fold", "label", F.inline(F.array(*chances)))
         hit = (F.col("label") == 1) == (F.col("p1") > 0.5)
         ones = F.avg("label")
         shares = scored.groupBy("model", "fold").agg(F.count("*").alias("test_rows"), F.avg(hit.cast("double")).alias("accuracy"), F.greatest(ones, 1 - ones).alias("baseline"))
