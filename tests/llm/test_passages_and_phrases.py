@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabfit.llm import collocations, repeated_passages, whitening
@@ -98,6 +100,21 @@ def test_phrases_are_those_that_counting_finds(spark, monkeypatch, shard_words,
     assert collocations.top_phrases(df.limit(0)).collect() == []
 
 
+def test_a_shard_is_let_go_before_the_next():
+    words = np.random.default_rng(3).integers(0, 20_000, (3, 300, 1000))
+    batches = (pa.RecordBatch.from_pydict({"text": [" ".join(f"w{j}" for j in text) for text in shard], "lang": ["en"] * 300, "lang_hash": np.ones(300, np.int64)}) for shard in words)
+    none = np.empty(0, np.uint64)
+    tracemalloc.start()
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(collocations, "SHARD_WORDS", 250_000)
+            counted = sum(batch.num_rows for batch in collocations._phrase_counter(none, none)(batches))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted > 850_000 and peak < 400 * 300_000, "bytes held for each word of a shard"
+
+
 def test_words_that_would_share_a_code_are_numbered():
     hashes = np.array([5 << 23, (5 << 23) + 1, 9 << 23], np.uint64)
     assert len(set(collocations.codes(hashes, np.empty(0, np.uint64)).tolist())) == 2
