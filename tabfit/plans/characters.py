@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.operators.effects import with_two_way_estimate
@@ -18,27 +19,56 @@ from tabfit.sources.tables import read_table
 
 #: Starts of the search for groups; the division with the least squared distances is taken.
 STARTS = 3
-
-
-def score_groups(vectors: DataFrame, columns: list[str], k: int, starts: int = STARTS) -> DataFrame:
-    """Divide distinct score vectors, weighted by their column ``n``, into ``k`` groups by k-means; adds ``archetype``.
-
-    Fewer distinct vectors than ``k`` are a group each. The vectors are kept
-    for the length of the search, so repeated rows of a table cost nothing.
+#: Width of the cells that the search begins with: 46,656 at most for six scores from 0 to 100.
+CELL = 20
+#: No centre moves further in the last pass; and so many passes at most.
+LAST_MOVE, MOST_PASSES = 0.1, 40
+
+
+def _first_centres(rows: DataFrame, columns: list[str], k: int, starts: int) -> list[list[float]]:
+    """Centres of ``k`` groups of cells, each cell weighing as much as its rows; of distinct rows instead where few cells are filled."""
+    means = [F.avg(c).alias(f"mean_{c}") for c in columns]
+    for by in ([F.floor(F.col(c) / CELL) for c in columns], columns):
+        counted = rows.groupBy(*by).agg(F.count("*").alias("n"), *means)
+        cells = assembler([f"mean_{c}" for c in columns]).transform(counted).select("features", "n").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if by is not columns and cells.count() < 100 * k:
+                continue
+            few = cells.limit(k + 1).collect()
+            if len(few) <= k:
+                return sorted(r.features.toArray().tolist() for r in few)
+            models = [KMeans(k=k, seed=seed, maxIter=MOST_PASSES, tol=LAST_MOVE, weightCol="n").fit(cells) for seed in range(starts)]
+            return [c.tolist() for c in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+        finally:
+            cells.unpersist()
+    return []
+
+
+def _nearest(columns: list[str], centres: list[list[float]]) -> Column:
+    """The number of the nearest centre."""
+    apart = [sum(((F.col(c) - x) * (F.col(c) - x) for c, x in zip(columns, centre)), F.lit(0.0)) for centre in centres]
+    return F.array_min(F.array(*[F.struct(d.alias("apart"), F.lit(i).alias("at")) for i, d in enumerate(apart)]))["at"]
+
+
+def score_groups(rows: DataFrame, columns: list[str], k: int, starts: int = STARTS) -> DataFrame:
+    """Divide rows into ``k`` groups by k-means; adds ``archetype``.
+
+    The search begins with cells of the score space, whose number does not grow
+    with the rows. From the best centres found there, passes over all rows move
+    each centre to its rows' mean until they rest. No pass shuffles rows. Fewer
+    distinct rows than ``k`` are a group each.
     """
-    rows = assembler(columns).transform(vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        few = rows.limit(k + 1).count()
-        if few <= k:
-            return vectors.withColumn("archetype", (F.row_number().over(Window.orderBy(*columns)) - 1).cast("int"))
-        best = None
-        for seed in range(starts):
-            model = KMeans(k=k, seed=seed, maxIter=40, tol=0.1, weightCol="n", predictionCol="archetype").fit(rows)
-            if best is None or model.summary.trainingCost < best.summary.trainingCost:
-                best = model
-        return best.transform(assembler(columns).transform(vectors)).drop("features")
-    finally:
-        rows.unpersist()
+    centres = _first_centres(rows, columns, k, starts)
+    if not centres:
+        return rows.withColumn("archetype", F.lit(None).cast("int"))
+    for _ in range(MOST_PASSES):
+        means = rows.groupBy(_nearest(columns, centres).alias("at")).agg(*[F.avg(c) for c in columns]).collect()
+        moved = {r["at"]: [float(x) for x in r[1:]] for r in means}
+        rest = all(math.dist(centres[at], centre) <= LAST_MOVE for at, centre in moved.items())
+        centres = [moved.get(at, centre) for at, centre in enumerate(centres)]
+        if rest:
+            break
+    return rows.withColumn("archetype", _nearest(columns, centres))
 
 
 def character_archetypes(spark: SparkSession, data_dir: str, k: int = 5, path: str | None = None) -> DataFrame:
@@ -49,13 +79,12 @@ def character_archetypes(spark: SparkSession, data_dir: str, k: int = 5, path: s
     """
     path = path or f"{table_root(spark)}/tabfit/archetypes/{uuid.uuid4().hex}"
     rows = read_table(spark, data_dir, "char_stats").where(non_null(*SCORES)).select("name", *SCORES)
-    grouped = score_groups(rows.groupBy(*SCORES).agg(F.count("*").alias("n")), SCORES, k)
-    means = [(F.sum(F.col(s) * F.col("n")) / F.sum("n")).alias(f"mean_{s}") for s in SCORES]
-    grouped.groupBy("archetype").agg(F.sum("n").alias("rows"), *means).coalesce(1).write.parquet(path)
+    grouped = score_groups(rows, SCORES, k)
+    means = [F.avg(s).alias(f"mean_{s}") for s in SCORES]
+    grouped.groupBy("archetype").agg(F.count("*").alias("rows"), *means).coalesce(1).write.parquet(path)
     described = spark.read.parquet(path)
     apart = F.sqrt(sum(((F.col(s) - F.col(f"mean_{s}")) * (F.col(s) - F.col(f"mean_{s}")) for s in SCORES), F.lit(0.0)))
-    typed = grouped.join(F.broadcast(described), "archetype").select(*SCORES, "archetype", apart.alias("distance"))  # k rows
-    return rows.join(typed, SCORES).select("name", *SCORES, "archetype", "distance")
+    return grouped.join(F.broadcast(described), "archetype").select("name", *SCORES, "archetype", apart.alias("distance"))  # k rows
 
 
 def strongest_characters_per_publisher(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -46,6 +46,17 @@ def test_archetypes_are_close_to_the_best_division(spark, data_root, tmp_path, f
         assert [table[i][f"mean_{s}"] for s in SCORES] == pytest.approx(means[i].tolist())
 
 
+def test_types_are_found_without_shuffling_the_characters(spark, data_root, tmp_path):
+    df = characters.character_archetypes(spark, os.path.join(data_root, "sf0.001"), path=str(tmp_path / "types"))
+    assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_close_vectors_that_fill_few_cells_are_all_types(spark, tmp_path):
+    rows = [(f"N{i}", "good", 41 + i % 6, 42, 43, 44, 45, 46, 260) for i in range(60)]
+    got = characters.character_archetypes(spark, stats_folder(spark, tmp_path, rows), path=str(tmp_path / "types")).collect()
+    assert len(got) == 60 and {r.archetype for r in got} == set(range(5))
+
+
 def test_few_distinct_vectors_are_a_group_each(spark, tmp_path):
     rows = [("A", None, 1, 1, 1, 1, 1, 0, 5)] * 3 + [("B", "good", 9, 9, 9, 9, 9, 9, 54), ("C", "bad", None, 1, 1, 1, 1, 1, 5)]
     got = characters.character_archetypes(spark, stats_folder(spark, tmp_path, rows), path=str(tmp_path / "types")).collect()
