@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tabfit.llm import collocations, repeated_passages, whitening
-from tabfit.llm.fm_index import PhraseIndex, WaveletMatrix
+from tabfit.llm.fm_index import PhraseIndex, WaveletMatrix, stable_order
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -115,6 +115,32 @@ def test_a_shard_is_let_go_before_the_next():
     assert counted > 850_000 and peak < 400 * 300_000, "bytes held for each word of a shard"
 
 
+def test_only_repeated_pairs_are_searched_for_their_next_words(monkeypatch):
+    text = np.random.default_rng(12).integers(0, 60, 2000)
+    text[-1] = 0
+    searched = []
+    distinct = WaveletMatrix.distinct
+
+    def counted(tree, low, high):
+        searched.append(high - low)
+        return distinct(tree, low, high)
+    monkeypatch.setattr(WaveletMatrix, "distinct", counted)
+    found = collocations.extensions(text)
+    for n, rows in zip((2, 3), found):
+        runs = Counter(zip(*(text[i:len(text) - n + 1 + i].tolist() for i in range(n))))
+        assert sorted(map(tuple, rows.tolist())) == sorted((*run, count) for run, count in runs.items() if all(run))
+    words, *pairs = searched
+    assert len(words) <= 60 and pairs and np.concatenate(pairs).min() > 1
+    assert sum(map(len, pairs)) == (found[0][:, 2] > 1).sum()
+
+
+def test_equal_keys_keep_their_order_at_any_size():
+    keys = np.random.default_rng(13).integers(0, 50, 1000)
+    for factor in (1, 1 << 56):  # the second leaves no room for the place
+        assert stable_order(keys * factor).tolist() == np.argsort(keys, kind="stable").tolist()
+    assert stable_order(keys[:0]).tolist() == []
+
+
 def test_words_that_would_share_a_code_are_numbered():
     hashes = np.array([5 << 23, (5 << 23) + 1, 9 << 23], np.uint64)
     assert len(set(collocations.codes(hashes, np.empty(0, np.uint64)).tolist())) == 2
