@@ -158,12 +158,12 @@ def accepted(reason: Column | None = None) -> Column:
     return F.coalesce(r, F.lit("row")).isin("row", "not_integer")
 
 
-def bind_by_header(judged: DataFrame, columns: list[str]) -> DataFrame:
-    """String value of each named column, found by its position in the header."""
+def bind_by_header(judged: DataFrame, columns: list[str], also: list[str] | None = None) -> DataFrame:
+    """String value of each named column, found by its position in the header, and the columns ``also`` as they are."""
     values = F.col("fields")
     bound = [F.get(values, F.array_position(F.col("header_fields"), F.lit(c)).cast("int") - 1).alias(c)
              for c in columns]
-    return judged.select(*bound, "file_name", "line_no", "uploaded_at")
+    return judged.select(*bound, "file_name", "line_no", "uploaded_at", *(also or []))
 
 
 _TYPE_NAMES = ["int", "bigint", "double", "string"]
@@ -207,20 +207,28 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def scan_by_header(lines: DataFrame, kind: str, types: dict[str, str] | None = None,
-                   latest_only: bool = True, keep_uploaded_at: bool = False) -> DataFrame:
+                   latest_only: bool = True, keep_uploaded_at: bool = False, keep_rejected: bool = False) -> DataFrame:
     """Rows of the ``kind`` files with columns bound by header name.
 
     Blank lines and lines whose field count differs from the header's are
     left out. Column types are inferred from the kept lines unless ``types``
     are given (inference is one extra aggregate pass, like ``inferSchema``).
+
+    With ``keep_rejected`` the lines left out are there too, so that one parse
+    serves both: they have a ``reason`` and their ``line``, which are NULL in
+    the rows, and no meaning in the named columns.
     """
     columns = KIND_COLUMNS[kind]
     judged = classified_lines(lines, latest_only=latest_only, kinds=[kind])
-    kept = judged.where(~F.col("is_header") & F.col("reason").isNull())
-    bound = bind_by_header(kept, columns)
-    typed = cast_columns(bound, types or infer_types(bound, columns))
+    is_row, rejected = ~F.col("is_header"), F.col("reason").isNotNull()
+    rows, about = judged.where(is_row & ~rejected), []
+    types = types or infer_types(bind_by_header(rows, columns), columns)
+    if keep_rejected:
+        rows = judged.where(is_row | rejected).withColumn("line", F.when(rejected, F.col("line")))
+        about = ["kind", "reason", "line"]
+    typed = cast_columns(bind_by_header(rows, columns, about), types)
     extra = ["file_name", "line_no"] + (["uploaded_at"] if keep_uploaded_at else [])
-    return typed.select(*columns, *extra)
+    return typed.select(*columns, *extra, *about)
 
 
 def scan_by_position(lines: DataFrame, schema: T.StructType = LABELLED_SCHEMA, kind: str = "labelled",

@@ -98,16 +98,15 @@ class Arrivals:
         return None if kept is None else kept.join(kept.where(F.col("line_no") == 1), UPLOAD, "left_anti")
 
 
-def quarantined(batch: DataFrame) -> DataFrame:
-    """Rejected non-header lines of the uploads in a batch, each judged within its own upload."""
-    judged = uploads.classified_lines(batch, latest_only=False)
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The rejected ones of lines that were each judged within their own upload."""
     return judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def append_quarantine(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """Record the batch's rejected lines, leaving out lines that an earlier
-    batch already recorded (a resent copy)."""
-    log.write(_not_in(quarantined(batch), _since(log, batch, batch_id)), batch_id)
+def append_quarantine(log: BatchLog, judged: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Record the rejected ones of the batch's ``judged`` lines, leaving out lines
+    that an earlier batch already recorded (a resent copy)."""
+    log.write(_not_in(quarantined(judged), _since(log, batch, batch_id)), batch_id)
 
 
 def _not_in(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -131,15 +130,20 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as lines:
-            updates = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False,
-                                             keep_uploaded_at=True)
-            # A batch without info rows leaves the current table as it was:
-            # no new version is written, and readers keep the previous one.
-            if not updates.isEmpty():
-                merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
-                current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"),
-                              batch_id)
-            append_quarantine(rejected, lines, batch_id)
+            # Both tables are written from lines that are parsed once.
+            parsed = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False, keep_uploaded_at=True,
+                                            keep_rejected=True).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                updates = parsed.where(F.col("reason").isNull())
+                # A batch without info rows leaves the current table as it was:
+                # no new version is written, and readers keep the previous one.
+                if not updates.isEmpty():
+                    merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
+                    current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"),
+                                  batch_id)
+                append_quarantine(rejected, parsed, lines, batch_id)
+            finally:
+                parsed.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -165,7 +169,7 @@ def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with arrivals.complete(batch, batch_id) as lines:
-            append_quarantine(log, lines, batch_id)
+            append_quarantine(log, uploads.classified_lines(lines, latest_only=False), lines, batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -180,7 +184,7 @@ def quarantine_table(spark: SparkSession, table_root: str) -> DataFrame:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     waiting = Arrivals(spark, f"{table_root}/quarantine_arrivals").waiting()
     rows = rows.select(*QUARANTINE_COLUMNS)
-    return rows if waiting is None else rows.unionByName(quarantined(waiting))
+    return rows if waiting is None else rows.unionByName(quarantined(uploads.classified_lines(waiting, latest_only=False)))
 
 
 def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,

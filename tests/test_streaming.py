@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from tabfit.operators.regression import LinearFit
+from tabfit.sources import uploads
 from tabfit.streaming import requests as request_stream
 from tabfit.streaming import uploads as upload_stream
 
@@ -103,6 +104,21 @@ def test_lines_without_a_header_are_set_aside(spark, tmp_path):
     assert sorted((r.line_no, r.reason) for r in aside) == [(2, "field_count"), (3, "blank"), (4, "field_count")]
 
 
+def test_merge_judges_the_lines_of_a_batch_once(spark, tmp_path, monkeypatch):
+    # Made-up upload whose lines include a repeated one and one without a number.
+    judge, batches = uploads.classified_lines, []
+    monkeypatch.setattr(uploads, "classified_lines", lambda lines, *a, **b: batches.append(lines) or judge(lines, *a, **b))
+    at = dt.datetime(2026, 4, 1, 9, 0, 0)
+    upload = _upload("landing/info/info_20260401_p000_0000.csv", at, ["1,Alder,good,Male,blue,Human,Black,North Press,-,180.0,80.0",
+                                                                      ",Nobody,good,Male,blue,Human,Black,North Press,-,180.0,80.0"])
+    _deliver(spark, str(tmp_path / "landing"), [*upload, upload[1], upload[4], (upload[0][0], None, "8,short", at)])
+    assert _run(spark, str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "merge")) == {1: ("Alder", 80.0)}
+    assert len(batches) == 1
+    aside = spark.read.parquet(str(tmp_path / "tables" / "quarantine")).collect()
+    assert sorted((r.line_no or 0, r.kind, r.reason, r.line) for r in aside) == [
+        (0, "info", "field_count", "8,short"), (4, "info", "blank", ""), (5, "info", "field_count", "7,short")]
+
+
 def test_requests_are_answered_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="tabfit-stream-")
     landing, sink, ckpt = f"{root}/landing", f"{root}/answers", f"{root}/ckpt"
