@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -52,15 +52,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-def _since(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """What earlier batches logged for the times at which this batch's uploads
-    were made; parquet statistics skip the files of other times."""
-    rows = log.read(before=batch_id)
-    if rows is None:
-        return None
+def _upload_times(batch: DataFrame) -> list[Column]:
+    """The first and the last time at which the batch's uploads were made."""
     span = batch.agg(F.min(F.unix_micros("uploaded_at")).alias("first"), F.max(F.unix_micros("uploaded_at")).alias("last")).first()
-    times = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]
-    return rows.where(F.col("uploaded_at").between(*times))
+    return [F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]
+
+
+def _since(log: BatchLog, times: list[Column], batch_id: int) -> DataFrame | None:
+    """What earlier batches logged for uploads made between two ``times``;
+    parquet statistics skip the files of other times."""
+    rows = log.read(before=batch_id)
+    return None if rows is None else rows.where(F.col("uploaded_at").between(*times))
 
 
 class Arrivals:
@@ -70,27 +72,37 @@ class Arrivals:
     batch is completed with what the log holds of its own uploads, so a line
     is handed on once its header is there. It may be handed on again with a
     later part of its upload; the tables below count such a line once.
+
+    One join marks the lines that have a header. The lines handed on and those
+    that wait are both read from its result.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.kept = BatchLog(spark, root)
 
     @contextmanager
-    def complete(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        batch = batch.select(*UPLOAD_LINE_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
-        lines, earlier = batch, _since(self.kept, batch, batch_id)
-        if earlier is not None:
-            own = earlier.join(batch.select(*UPLOAD).distinct(), UPLOAD, "left_semi")
-            lines = batch.unionByName(own.select(*batch.columns))
-        headed = lines.where(F.col("line_no") == 1).select(*UPLOAD).distinct()
-        ready = lines.join(headed, UPLOAD, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    def complete(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, list[Column]]]:
+        """The lines to handle, and the first and last time of the batch's uploads."""
+        columns = UPLOAD_LINE_SCHEMA.names
+        batch = batch.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+        marked = None
         try:
-            waiting = batch.join(headed, UPLOAD, "left_anti")
-            self.kept.write(batch.where(F.col("line_no") == 1).unionByName(waiting.select(*batch.columns)), batch_id)
-            yield ready
+            # This reads the whole batch, so what follows finds it kept.
+            times = _upload_times(batch)
+            lines, earlier = batch.withColumn("arrived", F.lit(True)), _since(self.kept, times, batch_id)
+            if earlier is not None:
+                own = earlier.join(batch.select(*UPLOAD).distinct(), UPLOAD, "left_semi")
+                lines = lines.unionByName(own.select(*columns, F.lit(False).alias("arrived")))
+            headed = lines.where(F.col("line_no") == 1).select(*UPLOAD).distinct().withColumn("headed", F.lit(True))
+            marked = lines.join(headed, UPLOAD, "left").persist(StorageLevel.MEMORY_AND_DISK)
+            to_keep = F.col("arrived") & (F.col("headed").isNull() | (F.col("line_no") == 1))
+            self.kept.write(marked.where(to_keep).select(*columns), batch_id)
+            batch.unpersist()
+            yield marked.where("headed").select(*columns), times
         finally:
-            ready.unpersist()
             batch.unpersist()
+            if marked is not None:
+                marked.unpersist()
 
     def waiting(self) -> DataFrame | None:
         """Lines of uploads that have no header so far."""
@@ -103,10 +115,10 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def append_quarantine(log: BatchLog, judged: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Record the rejected ones of the batch's ``judged`` lines, leaving out lines
-    that an earlier batch already recorded (a resent copy)."""
-    log.write(_not_in(quarantined(judged), _since(log, batch, batch_id)), batch_id)
+def append_quarantine(log: BatchLog, judged: DataFrame, times: list[Column], batch_id: int) -> None:
+    """Record the rejected ones of a batch's ``judged`` lines, from uploads made between
+    two ``times``, leaving out lines that an earlier batch already recorded (a resent copy)."""
+    log.write(_not_in(quarantined(judged), _since(log, times, batch_id)), batch_id)
 
 
 def _not_in(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -129,7 +141,7 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     arrivals = Arrivals(spark, f"{table_root}/quarantine_arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as lines:
+        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as (lines, times):
             # Both tables are written from lines that are parsed once.
             parsed = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False, keep_uploaded_at=True,
                                             keep_rejected=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -141,7 +153,7 @@ def info_merge_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
                     merged = merge.merge_latest(current.read(before=batch_id), updates, "ID", INFO_ORDER, values)
                     current.write(merged.select(*uploads.INFO_COLUMNS, "file_name", "uploaded_at", "line_no"),
                                   batch_id)
-                append_quarantine(rejected, parsed, lines, batch_id)
+                append_quarantine(rejected, parsed, times, batch_id)
             finally:
                 parsed.unpersist()
 
@@ -168,8 +180,8 @@ def quarantine_stream(spark: SparkSession, stream: DataFrame, table_root: str, c
     arrivals = Arrivals(spark, f"{table_root}/quarantine_arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with arrivals.complete(batch, batch_id) as lines:
-            append_quarantine(log, uploads.classified_lines(lines, latest_only=False), lines, batch_id)
+        with arrivals.complete(batch, batch_id) as (lines, times):
+            append_quarantine(log, uploads.classified_lines(lines, latest_only=False), times, batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -200,9 +212,9 @@ def publisher_count_stream(spark: SparkSession, stream: DataFrame, table_root: s
     arrivals = Arrivals(spark, f"{table_root}/totals_arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as lines:
+        with arrivals.complete(batch.where(uploads.file_kind() == F.lit("info")), batch_id) as (lines, times):
             rows = uploads.scan_by_header(lines, "info", types=INFO_TYPES, latest_only=False, keep_uploaded_at=True)
-            rows = _not_in(rows, _since(counted, lines, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = _not_in(rows, _since(counted, times, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
             if not rows.isEmpty():
                 counts = rows.groupBy("Publisher").agg(F.count(F.lit(1)).alias("lines"),
                                                        F.count("Name").alias("named"))

@@ -119,6 +119,24 @@ def test_merge_judges_the_lines_of_a_batch_once(spark, tmp_path, monkeypatch):
         (0, "info", "field_count", "8,short"), (4, "info", "blank", ""), (5, "info", "field_count", "7,short")]
 
 
+def test_arriving_lines_are_joined_with_their_headers_once(spark, tmp_path, monkeypatch):
+    # Made-up batch: an upload with a header and a repeated line, one without a header, and lines without a name or a time.
+    at, info = dt.datetime(2026, 4, 1, 9, 0, 0), "landing/info/info_20260401_p000_000"
+    batch = [(f"{info}0.csv", 1, HEADER, at), (f"{info}0.csv", 2, "a", at), (f"{info}0.csv", 2, "a", at),
+             (f"{info}1.csv", 2, "b", at), (None, 2, "c", at), (f"{info}0.csv", 3, "d", None), (f"{info}0.csv", None, "e", at)]
+    arrivals, plans = upload_stream.Arrivals(spark, str(tmp_path / "arrivals")), []
+    write = arrivals.kept.write
+    monkeypatch.setattr(arrivals.kept, "write", lambda df, n: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, n))
+    with arrivals.complete(spark.createDataFrame(batch, upload_stream.UPLOAD_LINE_SCHEMA), 0) as (lines, _):
+        assert sorted(r.line for r in lines.collect()) == [HEADER, "a", "a", "e"]
+    assert sorted(r.line for r in arrivals.kept.read().collect()) == [HEADER, "b", "c", "d"]
+    assert "Join" not in plans[0].partition("InMemoryRelation")[0]
+    later = [(f"{info}1.csv", 1, HEADER, at)]
+    with arrivals.complete(spark.createDataFrame(later, upload_stream.UPLOAD_LINE_SCHEMA), 1) as (lines, _):
+        assert sorted(r.line for r in lines.collect()) == [HEADER, "b"]
+    assert sorted(r.line for r in arrivals.waiting().collect()) == ["c", "d"]
+
+
 def test_requests_are_answered_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="tabfit-stream-")
     landing, sink, ckpt = f"{root}/landing", f"{root}/answers", f"{root}/ckpt"
