@@ -27,6 +27,11 @@ def known(column: str) -> Column:
     return F.when(~text.isin("", "-"), text)
 
 
+def known_values(table: DataFrame) -> DataFrame:
+    """The ids and their known values."""
+    return table.select("id", *[known(c).alias(c) for c in VALUES])
+
+
 def publisher_spellings(rows: DataFrame) -> DataFrame:
     """One spelling for all publishers that are equal in lower case (``publisher_key``): the one of most distinct ids, ties to the least."""
     carried = rows.where(F.col("publisher").isNotNull()).select("id", "publisher").distinct().groupBy("publisher").agg(F.count("*").alias("ids"))
@@ -34,17 +39,17 @@ def publisher_spellings(rows: DataFrame) -> DataFrame:
     return carried.groupBy(F.lower("publisher").alias("publisher_key")).agg(best.alias("publisher"))
 
 
-def clean_catalogue(loaded: DataFrame, uploaded: DataFrame) -> DataFrame:
+def clean_catalogue(loaded: DataFrame, uploaded: DataFrame, spellings: DataFrame) -> DataFrame:
     """One record per id of two tables with the character columns, ``uploaded`` having one row per id.
 
+    ``spellings`` are the ``publisher_spellings`` of the known values of both.
+
     A column takes the uploaded value, else the one on which all loaded rows
     that know one agree. ``disputed`` names the columns left null because they
     don't. Each id's rows are reduced to the least and the greatest value of
     each column before they are shuffled, so repeated rows cost and change nothing.
     """
-    loaded, uploaded = (t.select("id", *[known(c).alias(c) for c in VALUES]) for t in (loaded, uploaded))
-    spellings = publisher_spellings(loaded.unionByName(uploaded))
-    loaded, uploaded = (t.withColumn("publisher", F.lower("publisher")) for t in (loaded, uploaded))
+    loaded, uploaded = (known_values(t).withColumn("publisher", F.lower("publisher")) for t in (loaded, uploaded))
     ends = [end(c).alias(f"{name}_{c}") for c in VALUES for name, end in (("least", F.min), ("most", F.max))]
     both = loaded.groupBy("id").agg(*ends).join(uploaded, "id", "full")
     differ = {c: F.col(c).isNull() & (F.col(f"least_{c}") != F.col(f"most_{c}")) for c in VALUES}
@@ -63,9 +68,15 @@ def character_catalogue(spark: SparkSession, data_dir: str, path: str | None = N
     newest = upload_jobs.current_info(None, upload_jobs.info_updates(read_table(spark, data_dir, "upload_lines")))
     newest = newest.select(*[F.col(u).alias(c) for u, c in zip(uploads.INFO_COLUMNS, upload_jobs.TABLE_COLUMNS)])
     newest = newest.persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = read_table(spark, data_dir, "char_info")
+    spellings = publisher_spellings(known_values(loaded).unionByName(known_values(newest))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return upload_jobs.write_table(clean_catalogue(read_table(spark, data_dir, "char_info"), newest), path)
+        # Once the spellings are counted, Spark knows their size when it plans the join with them:
+        # if they are few, the records stay where they are and aren't shuffled by publisher.
+        spellings.count()
+        return upload_jobs.write_table(clean_catalogue(loaded, newest, spellings), path)
     finally:
+        spellings.unpersist()
         newest.unpersist()
 
 

@@ -56,6 +56,18 @@ def test_catalogue_equals_brute_force(spark, data_root, tmp_path, folder):
     assert any(r.disputed for r in rows)
 
 
+def test_records_are_not_shuffled_by_publisher(spark, data_root, tmp_path, monkeypatch):
+    plans, write = [], upload_jobs.write_table
+    monkeypatch.setattr(upload_jobs, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than the tables, more than the spellings
+    try:
+        catalogue.character_catalogue(spark, os.path.join(data_root, "sf0.001"), path=str(tmp_path / "catalogue"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [publisher_key" in plans[0] and "hashpartitioning(publisher_key" not in plans[0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_scores_on_file_equal_brute_force(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
